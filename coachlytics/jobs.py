@@ -21,7 +21,7 @@ from coachlytics.plans import grading_runs, loading, scorecards
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import changes as change_source
-from coachlytics.sources.sinks import export_json, write_snapshot
+from coachlytics.sources.sinks import export_json, read_json, write_snapshot
 from coachlytics.sources.tables import load_tables, table_path
 
 # Reporting instant used when a job is run without an explicit one.
@@ -53,7 +53,7 @@ def user_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     result = participation.user_response_rates(t.profiles, t.challenges, t.responses,
                                                as_of, days, team_id)
     path = export_json(result, f"{_out(spark, out_dir, 'user_response_rates')}/json")
-    return spark.read.schema(result.schema).json(path).orderBy(F.desc("response_rate"))
+    return read_json(spark, result.schema, path).orderBy(F.desc("response_rate"))
 
 
 def pod_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -64,7 +64,7 @@ def pod_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     result = participation.pod_response_rates(t.pods, t.profiles, t.challenges, t.responses,
                                               as_of, days, team_id)
     path = export_json(result, f"{_out(spark, out_dir, 'pod_response_rates')}/json")
-    return spark.read.schema(result.schema).json(path).orderBy(F.desc("response_rate"))
+    return read_json(spark, result.schema, path).orderBy(F.desc("response_rate"))
 
 
 def response_rate_trend(spark: SparkSession, base_dir: str, last_as_of=DEFAULT_AS_OF,
@@ -97,7 +97,7 @@ def user_leaderboard(spark: SparkSession, base_dir: str, start=None, end=None, t
     t = _tables(spark, base_dir)
     result = leaderboards.user_leaderboard(t.profiles, t.responses, start, end, team_id)
     path = export_json(result, f"{_out(spark, out_dir, 'user_leaderboard')}/json")
-    return spark.read.schema(result.schema).json(path).orderBy(F.desc_nulls_first("total_score"))
+    return read_json(spark, result.schema, path).orderBy(F.desc_nulls_first("total_score"))
 
 
 def pod_leaderboard(spark: SparkSession, base_dir: str, start=None, end=None, team_id=None,
@@ -106,7 +106,7 @@ def pod_leaderboard(spark: SparkSession, base_dir: str, start=None, end=None, te
     t = _tables(spark, base_dir)
     result = leaderboards.pod_leaderboard(t.profiles, t.pods, t.responses, start, end, team_id)
     path = export_json(result, f"{_out(spark, out_dir, 'pod_leaderboard')}/json")
-    return spark.read.schema(result.schema).json(path).orderBy(F.desc_nulls_first("total_score"))
+    return read_json(spark, result.schema, path).orderBy(F.desc_nulls_first("total_score"))
 
 
 def monthly_user_leaderboard(spark: SparkSession, base_dir: str, first_month=DEFAULT_MONTHS[0],
@@ -183,7 +183,7 @@ def challenge_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                                        with_team=True)
     path = export_json(result, f"{_out(spark, out_dir, 'challenge_history')}/json",
                        partition_by=["team_id"])
-    back = spark.read.schema(result.schema).json(path)
+    back = read_json(spark, result.schema, path)
     return back.drop("team_id").orderBy("user_id", F.desc("challenge_date"))
 
 
@@ -217,7 +217,7 @@ def nonresponder_digest(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
     path = export_json(result.withColumn("team", F.col("team_id")),
                        f"{_out(spark, out_dir, 'nonresponder_digest')}/json",
                        partition_by=["team"])
-    return spark.read.schema(result.schema).json(path)
+    return read_json(spark, result.schema, path).select(*result.columns)
 
 
 # --- audits and sketches ------------------------------------------------------------------

@@ -86,3 +86,54 @@ def team_summary(teams: DataFrame, pods: DataFrame, profiles: DataFrame,
     counts = ["pods", "members", "admins", "other_roles", "challenges", "responses", "graded"]
     return out.select("team_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                    for c in counts], "last_response_at")
+
+
+# DuckDB reference SQL over the raw tables.
+REFERENCE_AUDIT_SQL = r"""
+WITH r AS (SELECT DISTINCT id, challenge_id, user_id FROM responses)
+SELECT 'response_no_challenge' AS "check", CAST(id AS VARCHAR) AS row_key FROM r
+ WHERE challenge_id IS NOT NULL AND challenge_id NOT IN (SELECT id FROM challenges)
+UNION ALL
+SELECT 'response_no_profile', CAST(id AS VARCHAR) FROM r
+ WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM profiles)
+UNION ALL
+SELECT 'profile_no_team', id FROM profiles
+ WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams)
+UNION ALL
+SELECT 'pod_no_team', CAST(id AS VARCHAR) FROM pods
+ WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams)
+UNION ALL
+SELECT 'challenge_no_team', CAST(id AS VARCHAR) FROM challenges
+ WHERE team_id IS NOT NULL AND team_id NOT IN (SELECT id FROM teams)
+UNION ALL
+SELECT 'profile_no_pod', id FROM profiles
+ WHERE pod_id IS NOT NULL AND pod_id NOT IN (SELECT id FROM pods)
+UNION ALL
+SELECT 'profile_pod_other_team', p.id FROM profiles p JOIN pods ON pods.id = p.pod_id
+ WHERE pods.team_id <> p.team_id
+"""
+
+DUPLICATE_RESPONSE_AUDIT_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses)
+SELECT challenge_id, user_id, list(id ORDER BY id) AS response_ids, COUNT(*) AS rows,
+       COUNT(grade_score) AS graded, MIN(created_at) AS first_created_at,
+       MAX(created_at) AS last_created_at
+FROM r GROUP BY challenge_id, user_id HAVING COUNT(*) >= 2
+"""
+
+TEAM_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+act AS (SELECT p.team_id, COUNT(*) AS responses, COUNT(r.grade_score) AS graded,
+               MAX(r.created_at) AS last_response_at
+        FROM r JOIN profiles p ON p.id = r.user_id GROUP BY p.team_id)
+SELECT t.id AS team_id,
+       (SELECT COUNT(*) FROM pods WHERE pods.team_id = t.id) AS pods,
+       (SELECT COUNT(*) FROM profiles p WHERE p.team_id = t.id AND p.role = 'POD_MEMBER') AS members,
+       (SELECT COUNT(*) FROM profiles p WHERE p.team_id = t.id AND p.role = 'TEAM_ADMIN') AS admins,
+       (SELECT COUNT(*) FROM profiles p WHERE p.team_id = t.id
+          AND (p.role IS NULL OR p.role NOT IN ('POD_MEMBER', 'TEAM_ADMIN'))) AS other_roles,
+       (SELECT COUNT(*) FROM challenges c WHERE c.team_id = t.id) AS challenges,
+       COALESCE(act.responses, 0) AS responses, COALESCE(act.graded, 0) AS graded,
+       act.last_response_at
+FROM teams t LEFT JOIN act ON act.team_id = t.id
+"""

@@ -349,3 +349,14 @@ def assign_pods(change_requests: DataFrame, profiles: DataFrame) -> tuple[DataFr
                              {"pod_id": ("target_pod_id", F.lit(True))})
     names = [f.name for f in PROFILES.fields]
     return apply_merge(profiles, merged, "id", "target_user_id", ["pod_id"], names), statuses(recs)
+
+
+# DuckDB reference SQL over the raw tables.
+AUTHORIZE_CHANGES_SQL = r"""
+WITH c AS (SELECT DISTINCT seq, kind, actor_id FROM change_requests
+           WHERE kind IN ('insert_challenges', 'update_challenges', 'delete_challenges',
+                          'assign_roles', 'assign_pods', 'insert_pods', 'rename_pods'))
+SELECT c.seq, c.kind, c.actor_id, p.team_id AS actor_team_id, p.role AS actor_role,
+       CASE WHEN p.role = 'TEAM_ADMIN' THEN 'ok' ELSE 'unauthorized' END AS status
+FROM c LEFT JOIN profiles p ON p.id = c.actor_id
+"""

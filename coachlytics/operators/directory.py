@@ -112,3 +112,82 @@ def email_drift_audit(profiles: DataFrame, auth_users: DataFrame) -> DataFrame:
     differs = F.col("aid").isNull() | ~F.col("email").eqNullSafe(F.col("identity_email"))
     return joined.where(differs).select(
         "id", F.col("email").alias("profile_email"), "identity_email", kind.alias("kind"))
+
+
+# DuckDB reference SQL over the raw tables.
+RESOLVE_CALLERS_SQL = r"""
+SELECT a.id, a.email, p.team_id, p.pod_id, p.role
+FROM auth_users a LEFT JOIN profiles p ON p.id = a.id
+"""
+
+LOOKUP_PROFILES_SQL = r"""
+SELECT a.id AS lookup_id, p.id, p.email, p.name, p.team_id, p.pod_id, p.role, p.onboarding_complete
+FROM auth_users a LEFT JOIN profiles p ON p.id = a.id
+"""
+
+TEAM_PODS_SQL = r"""
+SELECT id, name, team_id FROM pods
+"""
+
+TEAM_ROSTER_SQL = r"""
+SELECT p.id, a.email, p.name, p.team_id, p.pod_id, p.role, p.onboarding_complete,
+       pods.name AS pod_name
+FROM profiles p
+LEFT JOIN auth_users a ON a.id = p.id
+LEFT JOIN pods ON pods.id = p.pod_id
+"""
+
+MATCH_TEAM_DOMAIN_SQL = r"""
+WITH probes AS (
+  SELECT DISTINCT regexp_replace(split_part(email, '@', 2),
+                                 '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS probe
+  FROM auth_users WHERE strpos(email, '@') > 0)
+SELECT probe,
+       (SELECT MIN(t.id) FROM teams t
+        WHERE t.domain IS NOT NULL AND strpos(lower(t.domain), lower(probe)) > 0) AS team_id
+FROM probes WHERE probe <> ''
+"""
+
+SIGNUP_TEAM_RESOLUTION_SQL = r"""
+WITH w AS (SELECT a.id, a.email,
+                  CASE WHEN strpos(a.email, '@') > 0 THEN split_part(a.email, '@', 2) END AS probe
+           FROM auth_users a
+           WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.id = a.id)),
+m AS (SELECT w.id, w.email, w.probe,
+             CASE WHEN w.probe IS NOT NULL THEN
+               (SELECT COUNT(*) FROM teams t WHERE t.domain IS NOT NULL
+                  AND strpos(lower(t.domain), lower(w.probe)) > 0) END AS matches,
+             CASE WHEN w.probe IS NOT NULL THEN
+               (SELECT MIN(t.id) FROM teams t WHERE t.domain IS NOT NULL
+                  AND strpos(lower(t.domain), lower(w.probe)) > 0) END AS first_team
+      FROM w)
+SELECT id, email, probe, matches,
+       CASE WHEN matches = 1 THEN first_team END AS team_id,
+       CASE WHEN email IS NULL THEN 'no_email'
+            WHEN strpos(email, '@') = 0 THEN 'no_at'
+            WHEN matches = 0 THEN 'team_not_found'
+            WHEN matches >= 2 THEN 'ambiguous'
+            ELSE 'ok' END AS status
+FROM m
+"""
+
+DOMAIN_OVERLAP_AUDIT_SQL = r"""
+WITH e AS (
+  SELECT t.id AS team_id,
+         lower(regexp_replace(x.entry, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g')) AS probe
+  FROM teams t, unnest(string_split(t.domain, ',')) AS x(entry)
+  WHERE t.domain IS NOT NULL)
+SELECT DISTINCT e.team_id, o.id AS other_team_id, e.probe
+FROM e JOIN teams o
+  ON o.id <> e.team_id AND o.domain IS NOT NULL AND strpos(lower(o.domain), e.probe) > 0
+WHERE e.probe <> ''
+"""
+
+EMAIL_DRIFT_AUDIT_SQL = r"""
+SELECT p.id, p.email AS profile_email, a.email AS identity_email,
+       CASE WHEN a.id IS NULL THEN 'no_identity'
+            WHEN lower(p.email) = lower(a.email) THEN 'case_only'
+            ELSE 'changed' END AS kind
+FROM profiles p LEFT JOIN auth_users a ON a.id = p.id
+WHERE a.id IS NULL OR p.email IS DISTINCT FROM a.email
+"""

@@ -163,3 +163,71 @@ def challenge_participation(challenges: DataFrame, profiles: DataFrame,
         F.coalesce(F.col("response_rows"), F.lit(0)).cast("long").alias("response_rows"),
         F.when(F.col("graded") > 0, F.col("score_sum") / F.col("graded")).alias("avg_score"),
     )
+
+
+# DuckDB reference SQL in the plain join form (members x window challenges x
+# responses), over the raw tables; @AS_OF@ and @DAYS@ are parameters.
+USER_RESPONSE_RATES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+w AS (SELECT id, team_id FROM challenges
+      WHERE CAST(challenge_date AS TIMESTAMP)
+            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY AND TIMESTAMP '@AS_OF@'),
+s AS (SELECT p.id AS user_id, p.email, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
+      FROM profiles p
+      LEFT JOIN w ON w.team_id = p.team_id
+      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
+      WHERE p.role = 'POD_MEMBER'
+      GROUP BY p.id, p.email)
+SELECT user_id, email, c AS total_challenges, n AS total_responses,
+       CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
+FROM s ORDER BY response_rate DESC
+"""
+
+POD_RESPONSE_RATES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+w AS (SELECT id, team_id FROM challenges
+      WHERE CAST(challenge_date AS TIMESTAMP)
+            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY AND TIMESTAMP '@AS_OF@'),
+s AS (SELECT pod.id AS pod_id, pod.name AS pod_name, COUNT(w.id) AS c, COUNT(DISTINCT r.id) AS n
+      FROM pods pod
+      LEFT JOIN profiles p ON p.pod_id = pod.id AND p.role = 'POD_MEMBER'
+      LEFT JOIN w ON w.team_id = pod.team_id
+      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
+      GROUP BY pod.id, pod.name)
+SELECT pod_id, pod_name, c AS total_challenges, n AS total_responses,
+       CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
+FROM s ORDER BY response_rate DESC
+"""
+
+RESPONSE_RATE_TREND_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+pts AS (SELECT TIMESTAMP '@AS_OF@' - INTERVAL (7 * k) DAY AS as_of
+        FROM range(0, @WEEKS@) t(k)),
+w AS (SELECT pts.as_of, c.id, c.team_id FROM pts JOIN challenges c
+      ON CAST(c.challenge_date AS TIMESTAMP) BETWEEN pts.as_of - INTERVAL 30 DAY AND pts.as_of),
+s AS (SELECT p.id AS user_id, pts.as_of, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
+      FROM profiles p CROSS JOIN pts
+      LEFT JOIN w ON w.team_id = p.team_id AND w.as_of = pts.as_of
+      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
+      WHERE p.role = 'POD_MEMBER'
+      GROUP BY p.id, pts.as_of)
+SELECT user_id, as_of, c AS total_challenges, n AS total_responses,
+       CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
+FROM s
+"""
+
+CHALLENGE_PARTICIPATION_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+m AS (SELECT id, team_id FROM profiles WHERE role = 'POD_MEMBER'),
+rows AS (SELECT r.challenge_id, r.user_id, r.id, r.grade_score
+         FROM r JOIN challenges c ON c.id = r.challenge_id
+         JOIN m ON m.id = r.user_id AND m.team_id = c.team_id)
+SELECT c.id AS challenge_id, c.team_id, c.challenge_date,
+       (SELECT COUNT(*) FROM m WHERE m.team_id = c.team_id) AS members,
+       (SELECT COUNT(DISTINCT user_id) FROM rows WHERE rows.challenge_id = c.id) AS responders,
+       (SELECT COUNT(*) FROM m WHERE m.team_id = c.team_id)
+         - (SELECT COUNT(DISTINCT user_id) FROM rows WHERE rows.challenge_id = c.id) AS nonresponders,
+       (SELECT COUNT(*) FROM rows WHERE rows.challenge_id = c.id) AS response_rows,
+       (SELECT AVG(grade_score) FROM rows WHERE rows.challenge_id = c.id) AS avg_score
+FROM challenges c
+"""

@@ -89,3 +89,47 @@ def nonresponder_digest(challenges: DataFrame, profiles: DataFrame, responses: D
     missing = pairs.join(_answered_pairs(answered), ["challenge_id", "user_id"], "left_anti")
     return missing.select("team_id", "challenge_id", "challenge_question", "user_id", "email",
                           "name")
+
+
+# DuckDB reference SQL over the raw tables; @DAY@ is the digest's day.
+POD_RESPONSES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses)
+SELECT c.id AS challenge_id, c.team_id, pods.id AS pod_id, r.user_id, r.id AS response_id,
+       r.response_text, r.grade_score, r.grade_critique, r.created_at, p.email, p.name, p.role
+FROM challenges c
+JOIN pods ON pods.team_id = c.team_id
+JOIN profiles p ON p.team_id = c.team_id AND p.pod_id = pods.id
+JOIN r ON r.challenge_id = c.id AND r.user_id = p.id
+"""
+
+TEAM_RESPONSES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses)
+SELECT c.id AS challenge_id, c.team_id, r.user_id, r.id AS response_id, r.response_text,
+       r.grade_score, r.grade_critique, r.created_at, p.email, p.name, p.pod_id
+FROM challenges c
+JOIN profiles p ON p.team_id = c.team_id AND p.role = 'POD_MEMBER'
+JOIN r ON r.challenge_id = c.id AND r.user_id = p.id
+"""
+
+POD_NONRESPONDERS_SQL = r"""
+SELECT c.id AS challenge_id, c.team_id, pods.id AS pod_id, p.id AS user_id, p.email, p.name, p.role
+FROM challenges c
+JOIN pods ON pods.team_id = c.team_id
+JOIN profiles p ON p.team_id = c.team_id AND p.pod_id = pods.id
+WHERE NOT EXISTS (SELECT 1 FROM responses r WHERE r.challenge_id = c.id AND r.user_id = p.id)
+"""
+
+TEAM_NONRESPONDERS_SQL = r"""
+SELECT c.id AS challenge_id, c.team_id, p.id AS user_id, p.email, p.name, p.pod_id
+FROM challenges c
+JOIN profiles p ON p.team_id = c.team_id AND p.role = 'POD_MEMBER'
+WHERE NOT EXISTS (SELECT 1 FROM responses r WHERE r.challenge_id = c.id AND r.user_id = p.id)
+"""
+
+NONRESPONDER_DIGEST_SQL = r"""
+SELECT c.team_id, c.id AS challenge_id, c.challenge_question, p.id AS user_id, p.email, p.name
+FROM challenges c
+JOIN profiles p ON p.team_id = c.team_id AND p.role = 'POD_MEMBER'
+WHERE c.challenge_date = DATE '@DAY@'
+  AND NOT EXISTS (SELECT 1 FROM responses r WHERE r.challenge_id = c.id AND r.user_id = p.id)
+"""

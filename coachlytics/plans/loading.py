@@ -55,3 +55,18 @@ def load_tables_report(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """Cleans every table of the service; returns one count row per table."""
     rows = [load_table(spark, base_dir, name, out_dir) for name in TABLES]
     return reduce(DataFrame.unionByName, rows)
+
+
+def _load_counts_sql(name: str, key: str) -> str:
+    return (f"SELECT '{name}' AS table_name, "
+            f"(SELECT COUNT(*) FROM {name}) AS rows_read, "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_kept, "
+            f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name}))"
+            f" AS repeated_rows, "
+            f"(SELECT COUNT(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {name}) "
+            f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1)) AS key_conflicts, "
+            f"(SELECT COUNT(*) FROM {name} WHERE {key} IS NULL) AS null_keys")
+
+
+# DuckDB reference SQL: one count row per table, over the raw tables.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(_load_counts_sql(name, key) for name, (_, key) in TABLES.items())

@@ -37,3 +37,47 @@ def pod_scorecard(pods: DataFrame, profiles: DataFrame, challenges: DataFrame,
     joined = base.join(scores, "pod_id", "left").join(rates, "pod_id", "left")
     return joined.select("pod_id", "team_id", "pod_name", "avg_score", "total_challenges",
                          "total_responses", "response_rate")
+
+
+# DuckDB reference SQL over the raw tables; @AS_OF@ is the reporting instant.
+MEMBER_SCORECARD_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+w AS (SELECT id, team_id FROM challenges
+      WHERE CAST(challenge_date AS TIMESTAMP)
+            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY AND TIMESTAMP '@AS_OF@'),
+rate AS (SELECT p.id AS user_id, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
+         FROM profiles p LEFT JOIN w ON w.team_id = p.team_id
+         LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
+         WHERE p.role = 'POD_MEMBER' GROUP BY p.id),
+tot AS (SELECT user_id, SUM(grade_score) AS total_score, COUNT(*) AS all_responses
+        FROM r GROUP BY user_id)
+SELECT p.id AS user_id, p.team_id, p.email, tot.total_score,
+       COALESCE(tot.all_responses, 0) AS all_responses,
+       rate.c AS window_challenges, rate.n AS window_responses,
+       CASE WHEN rate.c = 0 THEN 0.0 ELSE ((20000 * rate.n + rate.c) // (2 * rate.c)) / 100.0 END
+         AS response_rate
+FROM profiles p JOIN rate ON rate.user_id = p.id LEFT JOIN tot ON tot.user_id = p.id
+WHERE p.role = 'POD_MEMBER'
+"""
+
+POD_SCORECARD_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM responses),
+w AS (SELECT id, team_id FROM challenges
+      WHERE CAST(challenge_date AS TIMESTAMP)
+            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY AND TIMESTAMP '@AS_OF@'),
+rate AS (SELECT pod.id AS pod_id, COUNT(w.id) AS c, COUNT(DISTINCT r.id) AS n
+         FROM pods pod
+         LEFT JOIN profiles p ON p.pod_id = pod.id AND p.role = 'POD_MEMBER'
+         LEFT JOIN w ON w.team_id = pod.team_id
+         LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
+         GROUP BY pod.id),
+score AS (SELECT pods.id AS pod_id, AVG(r.grade_score) AS avg_score
+          FROM profiles pr JOIN pods ON pods.id = pr.pod_id AND pods.team_id = pr.team_id
+          JOIN r ON r.user_id = pr.id
+          WHERE pr.role = 'POD_MEMBER' GROUP BY pods.id)
+SELECT pods.id AS pod_id, pods.team_id, pods.name AS pod_name, score.avg_score,
+       rate.c AS total_challenges, rate.n AS total_responses,
+       CASE WHEN rate.c = 0 THEN 0.0 ELSE ((20000 * rate.n + rate.c) // (2 * rate.c)) / 100.0 END
+         AS response_rate
+FROM pods JOIN rate ON rate.pod_id = pods.id LEFT JOIN score ON score.pod_id = pods.id
+"""
