@@ -17,7 +17,7 @@ from coachlytics import models
 from coachlytics.operators import (
     audits, catalog, changes, directory, grading, leaderboards, participation, rubrics, scopes,
     sketches)
-from coachlytics.plans import grading_runs, loading, scorecards
+from coachlytics.plans import grading_runs, loading, replay, scorecards
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import changes as change_source
@@ -433,3 +433,11 @@ def rubric_backfill(spark: SparkSession, base_dir: str, model=models.rubric_draf
     t = _tables(spark, base_dir)
     return grading_runs.rubric_backfill(spark, t.challenges, model,
                                         _out(spark, out_dir, "rubric_backfill"), parallelism)
+
+
+def replay_change_log(spark: SparkSession, base_dir: str, chunk_seqs: int | None = None,
+                      allow_role: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Replays the change log in seq order; writes final snapshots and statuses under ``out_dir``."""
+    t = _tables(spark, base_dir)
+    return replay.replay_change_log(spark, t, _out(spark, out_dir, "replay_change_log"),
+                                    chunk_seqs, allow_role)
