@@ -114,10 +114,16 @@ def domain_matches(teams: list[dict], email):
     return sorted(t["id"] for t in teams if t["domain"] is not None and probe in t["domain"].lower())
 
 
-def replay(tables: dict, allow_role: bool = True) -> tuple[dict, dict]:
-    """Statuses by seq and the final tables after applying the log in seq order."""
+def replay(tables: dict, allow_role: bool = True, batch: bool = False) -> tuple[dict, dict]:
+    """Statuses by seq and the final tables after applying the log in seq order.
+
+    With ``batch``, actors' roles and the challenges that deletes may name
+    come from the input tables, as in the single-kind batch operators.
+    """
     profiles = {p["id"]: dict(p) for p in tables["profiles"]}
+    frozen = {p["id"]: dict(p) for p in tables["profiles"]}
     challenges = {c["id"]: dict(c) for c in tables["challenges"]}
+    input_challenges = {c["id"]: dict(c) for c in tables["challenges"]}
     pods = {p["id"]: dict(p) for p in tables["pods"]}
     uniq = {}
     for r in tables["responses"]:
@@ -133,7 +139,8 @@ def replay(tables: dict, allow_role: bool = True) -> tuple[dict, dict]:
         seq, kind, actor, v = rec["seq"], rec["kind"], rec["actor_id"], rec["values"]
         valid, present = rec["valid"], rec["present"]
         me = profiles.get(actor) if actor is not None else None
-        admin = me is not None and me["role"] == "TEAM_ADMIN"
+        judge = (frozen if batch else profiles).get(actor) if actor is not None else None
+        admin = judge is not None and judge["role"] == "TEAM_ADMIN"
         if kind not in KINDS:
             s = "malformed"
         elif kind == "provision_profiles":
@@ -212,13 +219,14 @@ def replay(tables: dict, allow_role: bool = True) -> tuple[dict, dict]:
                 pods[base_p + seq] = {"id": base_p + seq, "name": v["pod_name"],
                                       "team_id": me["team_id"]}
             elif kind in ("update_challenges", "delete_challenges"):
-                c = challenges.get(v["challenge_id"])
+                pool = input_challenges if batch and kind == "delete_challenges" else challenges
+                c = pool.get(v["challenge_id"])
                 if c is None or c["team_id"] != me["team_id"]:
                     s = "no_match"
                 else:
                     s = "ok"
                     if kind == "delete_challenges":
-                        del challenges[v["challenge_id"]]
+                        challenges.pop(v["challenge_id"], None)
                     else:
                         for k in ("challenge_question", "ideal_response", "grading_criteria"):
                             if k in present:
