@@ -22,7 +22,8 @@ from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import changes as change_source
 from coachlytics.sources.sinks import export_json, read_json, write_snapshot
-from coachlytics.sources.tables import load_tables, table_path
+from coachlytics.sources.tables import load_tables, stream_table, table_path
+from coachlytics.streaming import live
 
 # Reporting instant used when a job is run without an explicit one.
 DEFAULT_AS_OF = "2024-12-15 12:00:00"
@@ -441,3 +442,76 @@ def replay_change_log(spark: SparkSession, base_dir: str, chunk_seqs: int | None
     t = _tables(spark, base_dir)
     return replay.replay_change_log(spark, t, _out(spark, out_dir, "replay_change_log"),
                                     chunk_seqs, allow_role)
+
+
+# --- live (streaming) jobs ----------------------------------------------------------------
+
+def _final(spark: SparkSession, out: str) -> DataFrame:
+    result = live.latest_update(spark, out)
+    if result is None:
+        raise RuntimeError(f"no update was written under {out}")
+    return result
+
+
+def streaming_user_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                  out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the responses and returns the last update of the member response rates."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "streaming_user_response_rates")
+    stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
+    live.live_user_response_rates(spark, stream, t.profiles, t.challenges, as_of, out)
+    return _final(spark, out)
+
+
+def streaming_pod_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                 out_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the responses and returns the last update of the pod response rates."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "streaming_pod_response_rates")
+    stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
+    live.live_pod_response_rates(spark, stream, t.pods, t.profiles, t.challenges, as_of, out)
+    return _final(spark, out)
+
+
+def streaming_user_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the responses and returns the last update of the all-time member leaderboard."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "streaming_user_leaderboard")
+    stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
+    live.live_user_leaderboard(spark, stream, t.profiles, out)
+    return _final(spark, out)
+
+
+def live_nonresponders(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
+                       out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the responses and returns the current reminder list for ``day``."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "live_nonresponders")
+    stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
+    live.live_nonresponders(spark, stream, t.profiles, t.challenges, day, out)
+    return _final(spark, out)
+
+
+def streaming_grading(spark: SparkSession, base_dir: str, model=models.keyword_grader,
+                      out_dir: str | None = None, max_files_per_trigger: int | None = None,
+                      parallelism: int | None = None) -> DataFrame:
+    """Streams the responses, grades the ungraded ones once each, returns all grades so far."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "streaming_grading")
+    stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
+    live.live_grading(spark, stream, t.challenges, model, out, parallelism)
+    return spark.read.parquet(f"{out}/grades").drop("batch_id")
+
+
+def streaming_change_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the change log, applies it batch by batch, returns every request's status."""
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "streaming_change_apply")
+    stream = stream_table(spark, base_dir, "change_requests", max_files_per_trigger)
+    live.live_change_apply(spark, stream, t, out)
+    return spark.read.parquet(f"{out}/statuses").drop("batch_id")

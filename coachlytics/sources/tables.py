@@ -53,14 +53,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of the parquet files under its path."""
+    """Read one table as a stream of the Parquet files under its path.
+
+    A table stored as a folder streams its files in arrival order; a table
+    stored as one file is streamed from its folder, filtered to that file.
+    """
     declared, _ = TABLES[name]
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
 @dataclass(frozen=True)
