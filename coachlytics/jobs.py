@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from coachlytics import models
 from coachlytics.operators import (
-    audits, catalog, changes, directory, grading, leaderboards, participation, rubrics, scopes,
-    sketches)
+    audits, catalog, changes, directory, grading, leaderboards, participation, predictor, rubrics,
+    scopes, sketches)
 from coachlytics.plans import grading_runs, loading, replay, scorecards
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
@@ -515,3 +515,21 @@ def streaming_change_apply(spark: SparkSession, base_dir: str, out_dir: str | No
     stream = stream_table(spark, base_dir, "change_requests", max_files_per_trigger)
     live.live_change_apply(spark, stream, t, out)
     return spark.read.parquet(f"{out}/statuses").drop("batch_id")
+
+
+# --- grade prediction ---------------------------------------------------------------------
+
+def score_predictor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trains the grade predictor, stores it with its held-out errors, predicts ungraded responses.
+
+    Writes ``model/`` (a Spark ML pipeline), ``metrics/`` (held-out mean
+    absolute error and the mean-label baseline's) and ``predictions/``.
+    """
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "score_predictor")
+    fit = predictor.train_and_predict(t.responses, t.challenges)
+    fit.model.write().overwrite().save(f"{out}/model")
+    spark.createDataFrame([(fit.holdout_mae, fit.baseline_mae)],
+                          "holdout_mae double, baseline_mae double").write.json(f"{out}/metrics")
+    fit.predictions.write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
