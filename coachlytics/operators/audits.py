@@ -19,7 +19,7 @@ def _violations(child: DataFrame, key: str, ref: str, parent: DataFrame, parent_
 def reference_audit(teams: DataFrame, pods: DataFrame, profiles: DataFrame,
                     challenges: DataFrame, responses: DataFrame) -> DataFrame:
     """Every row whose reference points to a missing parent, and members in another team's pod."""
-    resp = responses.select("id", "challenge_id", "user_id").dropDuplicates(["id"])
+    resp = responses.select("id", "challenge_id", "user_id").distinct()
     prof = profiles.select("id", "team_id", "pod_id")
     pod_team = pods.select(F.col("id").alias("pod_id"), F.col("team_id").alias("pod_team_id"))
     other_team = (prof.join(pod_team, "pod_id")
@@ -48,7 +48,7 @@ def duplicate_response_audit(responses: DataFrame) -> DataFrame:
     ids, so the list step never sees an ordinary pair.
     """
     rows = responses.select("id", "challenge_id", "user_id", "grade_score",
-                            "created_at").dropDuplicates(["id"])
+                            "created_at").distinct()
     counts = (rows.groupBy("challenge_id", "user_id").agg(F.count("*").alias("rows"))
               .where(F.col("rows") >= 2))
     dup_rows = rows.join(counts.select("challenge_id", "user_id"), ["challenge_id", "user_id"],
@@ -73,7 +73,7 @@ def team_summary(teams: DataFrame, pods: DataFrame, profiles: DataFrame,
         F.count(F.when(~role.isin(POD_MEMBER, TEAM_ADMIN) | role.isNull(), 1)).alias("other_roles"))
     chal_n = challenges.groupBy("team_id").agg(F.count("*").alias("challenges"))
     per_user = (responses.select("id", "user_id", "grade_score", "created_at")
-                .dropDuplicates(["id"]).groupBy("user_id")
+                .distinct().groupBy("user_id")
                 .agg(F.count("*").alias("n"), F.count("grade_score").alias("g"),
                      F.max("created_at").alias("last")))
     activity = (per_user.join(profiles.select(F.col("id").alias("user_id"), "team_id"), "user_id")

@@ -206,7 +206,7 @@ def submit_responses(change_requests: DataFrame, auth_users: DataFrame,
               "grade_critique": ("critique", F.array_contains("present", "critique"))}
     merged = latest_supplied(recs.where(F.col("status") == "ok"), ["challenge_id", "actor_id"],
                              fields)
-    table = responses.dropDuplicates(["id"])
+    table = responses.distinct()
     m = merged.select(F.col("challenge_id").alias("_mc"), F.col("actor_id").alias("_mu"),
                       *[F.col(f).alias(f"_m_{f}") for f in fields])
     joined = table.join(m, (table["challenge_id"] == m["_mc"]) & (table["user_id"] == m["_mu"]),

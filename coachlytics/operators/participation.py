@@ -45,22 +45,15 @@ def _members(profiles: DataFrame, team_id=None) -> DataFrame:
     return members
 
 
-def _responses_per_pair(responses: DataFrame, window: DataFrame) -> DataFrame:
-    """Distinct response ids per (as_of, user, challenge) for challenges in the window."""
-    return (responses.select("id", "challenge_id", "user_id")
-            .join(window, "challenge_id")
-            .groupBy("as_of", "user_id", "challenge_id", "team_id")
-            .agg(F.countDistinct("id").alias("n")))
-
-
 def user_rates_at(profiles: DataFrame, challenges: DataFrame, responses: DataFrame,
                   points: list, days: int = 30, team_id=None) -> DataFrame:
     """Per pod member and as_of point: window challenges of the team, responses to them, rate."""
     window = windowed_challenges(challenges, points, days)
     per_team = window.groupBy("as_of", "team_id").agg(F.count("*").alias("total_challenges"))
-    per_user = (_responses_per_pair(responses, window)
+    per_user = (responses.select("id", "challenge_id", "user_id")
+                .join(window, "challenge_id")
                 .groupBy("as_of", "user_id", "team_id")
-                .agg(F.sum("n").alias("total_responses")))
+                .agg(F.countDistinct("id").alias("total_responses")))
     members = _members(profiles, team_id).select(
         F.col("id").alias("user_id"), "email", "team_id")
     grid = members.withColumn(
@@ -143,7 +136,7 @@ def challenge_participation(challenges: DataFrame, profiles: DataFrame,
         F.col("id").alias("user_id"), "team_id")
     team_size = members.groupBy("team_id").agg(F.count("*").alias("members"))
     per_pair = (responses.select("id", "challenge_id", "user_id", "grade_score")
-                .dropDuplicates(["id"])
+                .distinct()
                 .groupBy("challenge_id", "user_id")
                 .agg(F.count("*").alias("rows"), F.sum("grade_score").alias("score_sum"),
                      F.count("grade_score").alias("graded")))

@@ -46,7 +46,7 @@ def _cover(have: Column, want: Column) -> Column:
 def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
     """One feature row per distinct response id with an existing challenge."""
     resp = (responses.select("id", "challenge_id", "response_text", "grade_score")
-            .dropDuplicates(["id"])
+            .distinct()
             .withColumn("rw", content_words(F.col("response_text"))))
     chal = challenges.select(F.col("id").alias("challenge_id"),
                              content_words(F.col("ideal_response")).alias("iw"),

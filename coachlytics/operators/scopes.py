@@ -19,8 +19,8 @@ _RESPONSE_VALUES = ("response_text", "grade_score", "grade_critique", "created_a
 
 
 def _responses(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["id"]).select(
-        "challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES)
+    return responses.select(
+        "challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES).distinct()
 
 
 def _challenges(challenges: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def score_quantiles_by_team(profiles: DataFrame, responses: DataFrame,
     rank error; sketches hold every value exactly while n <= k.
     """
     scores = (responses.where(F.col("grade_score").isNotNull())
-              .select("id", "user_id", "grade_score").dropDuplicates(["id"]))
+              .select("id", "user_id", "grade_score").distinct())
     per_user = scores.groupBy("user_id").agg(
         F.kll_sketch_agg_double("grade_score", k).alias("sketch"))
     teams = profiles.select(F.col("id").alias("user_id"), "team_id")

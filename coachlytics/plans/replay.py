@@ -343,7 +343,7 @@ def _final_profiles(profiles: DataFrame, created: DataFrame, roles: DataFrame, p
 
 def _final_responses(responses: DataFrame, new_r: DataFrame, sub: DataFrame) -> DataFrame:
     names = [f.name for f in RESPONSES.fields]
-    table = responses.dropDuplicates(["id"]).select(*names).unionByName(new_r.select(*names))
+    table = responses.select(*names).distinct().unionByName(new_r.select(*names))
     ok = sub.where(F.col("status") == "ok")
     fields = {"response_text": "response_text", "grade_score": "score", "grade_critique": "critique"}
     aggs = [F.max_by(F.struct(F.col(src).alias("v")),

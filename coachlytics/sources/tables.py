@@ -110,8 +110,9 @@ def load_tables(spark: SparkSession, base_dir: str, with_changes: bool = True) -
 def unique_responses(responses: DataFrame) -> DataFrame:
     """Responses with exact repeats removed.
 
-    Rows that share an id are copies of one another, so keeping one row per
-    id removes exactly the repeated rows. The shuffle is on ``id``, which
-    spreads evenly however skewed users or challenges are.
+    Rows that share an id are copies of one another, so distinct rows are
+    one row per id. ``distinct`` runs as a hash aggregate (keeping one row
+    per id with ``first`` would sort), and its shuffle key includes the id,
+    so it spreads evenly however skewed users or challenges are.
     """
-    return responses.dropDuplicates(["id"])
+    return responses.distinct()
