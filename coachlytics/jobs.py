@@ -181,8 +181,12 @@ def challenge_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     """Every member's challenge history; written as JSON lines partitioned by team."""
     t = _tables(spark, base_dir)
     result = catalog.challenge_history(t.profiles, t.challenges, t.responses, as_of,
-                                       with_team=True)
-    path = export_json(result, f"{_out(spark, out_dir, 'challenge_history')}/json",
+                                       with_team=True, ordered=False)
+    # Each task holds whole users (hash of team and user, so a large team
+    # spreads over many tasks) and writes them sorted, one file per team.
+    laid_out = (result.repartition("team_id", "user_id")
+                .sortWithinPartitions("team_id", "user_id", F.desc("challenge_date")))
+    path = export_json(laid_out, f"{_out(spark, out_dir, 'challenge_history')}/json",
                        partition_by=["team_id"])
     back = read_json(spark, result.schema, path)
     return back.drop("team_id").orderBy("user_id", F.desc("challenge_date"))
