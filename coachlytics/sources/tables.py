@@ -77,6 +77,34 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict,
+                    num_partitions: int = 1, source_name: str | None = None) -> DataFrame:
+    """Read one table from a database over JDBC, with its declared schema.
+
+    Tables with a numeric key are read in ``num_partitions`` parallel
+    ranges of the key (bounds come from one ``min``/``max`` query pushed to
+    the database); the others are read in one partition. ``source_name``
+    is the table's name in the database (``auth.users`` for identities).
+    """
+    declared, key = TABLES[name]
+    source = source_name or name
+    reader = spark.read.options(**properties)
+    key_type = declared[key].dataType
+    if num_partitions > 1 and isinstance(key_type, T.LongType):
+        bounds = (reader.format("jdbc").option("url", url)
+                  .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {source}")
+                  .load().first())
+        if bounds["lo"] is not None:
+            df = reader.jdbc(url, source, column=key, lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions)
+        else:
+            df = reader.jdbc(url, source)
+    else:
+        df = reader.jdbc(url, source)
+    check_schema(name, df.schema, declared)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 @dataclass(frozen=True)
 class Tables:
     """The six application tables plus the change log, as lazy DataFrames."""
