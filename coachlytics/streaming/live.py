@@ -10,9 +10,9 @@ count: no watermark ever evicts them.
 
 Each micro-batch's complete aggregate goes through ``foreachBatch``, which
 joins the small static tables and writes that update of the result to
-``updates/batch_id=<n>``; a retried batch overwrites its own folder. For
-large deployments set ``spark.sql.streaming.stateStore.providerClass`` to
-the RocksDB provider so state lives off-heap.
+``updates/batch_id=<n>``; a retried batch overwrites its own folder. State
+lives in the RocksDB state store (off-heap, spilling to local disk and
+checkpointed to the shared folder) unless the session chose another one.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coachlytics.functions.expressions import exact_percent
 from coachlytics.functions.params import as_date
-from coachlytics.operators.fanout import pair_within_team
+from coachlytics.operators.fanout import MEMBERS_PER_BUCKET, pair_within_team
 from coachlytics.operators.grading import Model, grade_responses
 from coachlytics.operators.participation import windowed_challenges
 from coachlytics.plans.replay import OUTPUT_TABLES, replay_changes
@@ -56,9 +56,21 @@ def latest_update(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{out_dir}/updates/batch_id={batches[-1]}")
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, larger than memory) unless a provider was chosen."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_stream(df: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None],
                output_mode: str, trigger: dict | None = None):
     """Start ``df`` with a checkpoint under ``out_dir``; by default process what is there and stop."""
+    prefer_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(handle))
@@ -149,14 +161,14 @@ def live_user_leaderboard(spark: SparkSession, stream: DataFrame, profiles: Data
 
 
 def live_nonresponders(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
-                       challenges: DataFrame, day, out_dir: str, salt_buckets: int = 16,
+                       challenges: DataFrame, day, out_dir: str, members_per_bucket: int = MEMBERS_PER_BUCKET,
                        trigger: dict | None = None):
     """Keeps the day's reminder list current: members leave it once any response of theirs arrives."""
     todays = challenges.where(F.col("challenge_date") == F.lit(as_date(day))).select(
         F.col("id").alias("challenge_id"), "team_id", "challenge_question")
     members = profiles.where(F.col("role") == POD_MEMBER).select(
         F.col("id").alias("user_id"), "team_id", "email", "name")
-    population = pair_within_team(members, todays, "user_id", salt_buckets)
+    population = pair_within_team(members, todays, "user_id", members_per_bucket)
     answered = (stream.select("challenge_id", "user_id")
                 .join(todays.select("challenge_id"), "challenge_id")
                 .groupBy("challenge_id", "user_id").count())
