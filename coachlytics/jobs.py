@@ -75,6 +75,12 @@ def response_rate_trend(spark: SparkSession, base_dir: str, last_as_of=DEFAULT_A
                                               last_as_of, weeks)
 
 
+def response_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pod member: challenges answered and how many hours after the date they answer."""
+    t = _tables(spark, base_dir)
+    return participation.response_latency(t.profiles, t.challenges, t.responses)
+
+
 def challenge_participation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return participation.challenge_participation(t.challenges, t.profiles, t.responses)

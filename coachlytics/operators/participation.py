@@ -224,3 +224,36 @@ SELECT c.id AS challenge_id, c.team_id, c.challenge_date,
        (SELECT AVG(grade_score) FROM rows WHERE rows.challenge_id = c.id) AS avg_score
 FROM challenges c
 """
+
+
+def response_latency(profiles: DataFrame, challenges: DataFrame, responses: DataFrame,
+                     accuracy: int = 10_000) -> DataFrame:
+    """How quickly each pod member answers their team's challenges.
+
+    Per (member, challenge of the member's team) the first response counts;
+    its latency is the hours from the challenge date (midnight UTC) to that
+    response, negative when answered ahead of the date. Per member:
+    ``answered`` challenges, approximate ``median_hours`` and ``p90_hours``
+    (rank error at most answered / accuracy) and ``within_day_share``, the
+    share answered at most 24 hours after the date. Members who answered
+    nothing get 0 and nulls. First responses are a partial aggregate per
+    (user, challenge) and percentiles a partial sketch per member, so no
+    member's responses are ever gathered in one place.
+    """
+    first = responses.groupBy("user_id", "challenge_id").agg(F.min("created_at").alias("first_at"))
+    chal = challenges.where(F.col("challenge_date").isNotNull()).select(
+        F.col("id").alias("challenge_id"), "team_id", "challenge_date")
+    members = profiles.where(F.col("role") == POD_MEMBER).select(
+        F.col("id").alias("user_id"), "team_id")
+    hours = ((F.unix_micros(F.col("first_at"))
+              - F.unix_micros(date_at_midnight(F.col("challenge_date")))) / F.lit(3.6e9))
+    timed = (first.join(chal, "challenge_id").join(members, ["user_id", "team_id"])
+             .select("user_id", hours.alias("hours")))
+    q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
+    per_member = timed.groupBy("user_id").agg(
+        F.count("*").alias("answered"), q.alias("q"),
+        F.avg(F.when(F.col("hours") <= 24, 1.0).otherwise(0.0)).alias("within_day_share"))
+    return members.join(per_member, "user_id", "left").select(
+        "user_id", "team_id", F.coalesce(F.col("answered"), F.lit(0)).cast("long").alias("answered"),
+        F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours"),
+        "within_day_share")

@@ -185,3 +185,35 @@ def test_schema_mismatch_fails(spark, tmp_path):
     pd.DataFrame({"id": ["not a number"], "domain": ["x"]}).to_parquet(tmp_path / "teams.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "teams")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_response_latency_against_pandas(spark, folder):
+    base = data_dir(folder)
+    t = load_tables(spark, base)
+    got = {r["user_id"]: r for r in
+           participation.response_latency(t.profiles, t.challenges, t.responses).collect()}
+    prof = pd.read_parquet(f"{base}/profiles.parquet")
+    chal = pd.read_parquet(f"{base}/challenges.parquet")
+    resp = pd.read_parquet(f"{base}/responses.parquet")
+    members = prof[prof["role"] == "POD_MEMBER"][["id", "team_id"]].rename(columns={"id": "user_id"})
+    first = resp.groupby(["user_id", "challenge_id"], as_index=False)["created_at"].min()
+    chal = chal[chal["challenge_date"].notna()][["id", "team_id", "challenge_date"]].rename(
+        columns={"id": "challenge_id"})
+    x = first.merge(chal, on="challenge_id").merge(members, on=["user_id", "team_id"])
+    midnight = pd.to_datetime(x["challenge_date"]).dt.tz_localize("UTC")
+    x["hours"] = (x["created_at"] - midnight).dt.total_seconds() / 3600.0
+    assert set(got) == set(members["user_id"])
+    for user, part in x.groupby("user_id"):
+        row = got[user]
+        values = sorted(part["hours"])
+        n = len(values)
+        assert row["answered"] == n
+        assert abs(row["within_day_share"] - (part["hours"] <= 24).mean()) < 1e-9
+        tol = max(1, n // 10_000)
+        for q, name in ((0.5, "median_hours"), (0.9, "p90_hours")):
+            target = math.ceil(q * n)
+            allowed = {round(values[i - 1], 6) for i in range(1, n + 1) if abs(i - target) <= tol}
+            assert round(row[name], 6) in allowed
+    for user in set(members["user_id"]) - set(x["user_id"]):
+        assert got[user]["answered"] == 0 and got[user]["median_hours"] is None
