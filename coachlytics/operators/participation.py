@@ -158,55 +158,65 @@ def challenge_participation(challenges: DataFrame, profiles: DataFrame,
     )
 
 
-# DuckDB reference SQL in the plain join form (members x window challenges x
-# responses), over the raw tables; @AS_OF@ and @DAYS@ are parameters.
+# DuckDB reference SQL over the raw tables, stated per member or pod from the
+# definitions; @AS_OF@, @DAYS@ and @WEEKS@ are parameters.
 USER_RESPONSE_RATES_SQL = r"""
-WITH r AS (SELECT DISTINCT * FROM responses),
-w AS (SELECT id, team_id FROM challenges
-      WHERE CAST(challenge_date AS TIMESTAMP)
-            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY AND TIMESTAMP '@AS_OF@'),
-s AS (SELECT p.id AS user_id, p.email, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
-      FROM profiles p
-      LEFT JOIN w ON w.team_id = p.team_id
-      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
-      WHERE p.role = 'POD_MEMBER'
-      GROUP BY p.id, p.email)
+WITH uniq AS (SELECT DISTINCT id, challenge_id, user_id FROM responses),
+recent AS (SELECT id AS challenge_id, team_id FROM challenges
+           WHERE CAST(challenge_date AS TIMESTAMP) >= TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY
+             AND CAST(challenge_date AS TIMESTAMP) <= TIMESTAMP '@AS_OF@'),
+counts AS (
+  SELECT m.id AS user_id, m.email,
+         (SELECT COUNT(*) FROM recent WHERE recent.team_id = m.team_id) AS c,
+         (SELECT COUNT(*) FROM uniq JOIN recent USING (challenge_id)
+          WHERE uniq.user_id = m.id AND recent.team_id = m.team_id) AS n
+  FROM profiles m WHERE m.role = 'POD_MEMBER')
 SELECT user_id, email, c AS total_challenges, n AS total_responses,
        CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
-FROM s ORDER BY response_rate DESC
+FROM counts ORDER BY response_rate DESC
 """
 
 POD_RESPONSE_RATES_SQL = r"""
-WITH r AS (SELECT DISTINCT * FROM responses),
-w AS (SELECT id, team_id FROM challenges
-      WHERE CAST(challenge_date AS TIMESTAMP)
-            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY AND TIMESTAMP '@AS_OF@'),
-s AS (SELECT pod.id AS pod_id, pod.name AS pod_name, COUNT(w.id) AS c, COUNT(DISTINCT r.id) AS n
-      FROM pods pod
-      LEFT JOIN profiles p ON p.pod_id = pod.id AND p.role = 'POD_MEMBER'
-      LEFT JOIN w ON w.team_id = pod.team_id
-      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
-      GROUP BY pod.id, pod.name)
-SELECT pod_id, pod_name, c AS total_challenges, n AS total_responses,
-       CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
-FROM s ORDER BY response_rate DESC
+WITH uniq AS (SELECT DISTINCT id, challenge_id, user_id FROM responses),
+recent AS (SELECT id AS challenge_id, team_id FROM challenges
+           WHERE CAST(challenge_date AS TIMESTAMP) >= TIMESTAMP '@AS_OF@' - INTERVAL @DAYS@ DAY
+             AND CAST(challenge_date AS TIMESTAMP) <= TIMESTAMP '@AS_OF@'),
+member_of AS (SELECT id AS user_id, pod_id FROM profiles WHERE role = 'POD_MEMBER'),
+answers AS (SELECT member_of.pod_id, uniq.id, uniq.user_id, uniq.challenge_id
+            FROM uniq JOIN member_of USING (user_id) JOIN recent USING (challenge_id)
+            JOIN pods ON pods.id = member_of.pod_id AND pods.team_id = recent.team_id),
+parts AS (
+  SELECT pods.id AS pod_id, pods.name AS pod_name,
+         (SELECT COUNT(*) FROM member_of WHERE member_of.pod_id = pods.id) AS m,
+         (SELECT COUNT(*) FROM recent WHERE recent.team_id = pods.team_id) AS c,
+         (SELECT COUNT(*) FROM answers WHERE answers.pod_id = pods.id) AS r,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, challenge_id FROM answers
+                                WHERE answers.pod_id = pods.id)) AS k
+  FROM pods),
+totals AS (SELECT pod_id, pod_name, greatest(m, 1) * c + r - k AS t, r FROM parts)
+SELECT pod_id, pod_name, t AS total_challenges, r AS total_responses,
+       CASE WHEN t = 0 THEN 0.0 ELSE ((20000 * r + t) // (2 * t)) / 100.0 END AS response_rate
+FROM totals ORDER BY response_rate DESC
 """
 
 RESPONSE_RATE_TREND_SQL = r"""
-WITH r AS (SELECT DISTINCT * FROM responses),
-pts AS (SELECT TIMESTAMP '@AS_OF@' - INTERVAL (7 * k) DAY AS as_of
-        FROM range(0, @WEEKS@) t(k)),
-w AS (SELECT pts.as_of, c.id, c.team_id FROM pts JOIN challenges c
-      ON CAST(c.challenge_date AS TIMESTAMP) BETWEEN pts.as_of - INTERVAL 30 DAY AND pts.as_of),
-s AS (SELECT p.id AS user_id, pts.as_of, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
-      FROM profiles p CROSS JOIN pts
-      LEFT JOIN w ON w.team_id = p.team_id AND w.as_of = pts.as_of
-      LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
-      WHERE p.role = 'POD_MEMBER'
-      GROUP BY p.id, pts.as_of)
+WITH uniq AS (SELECT DISTINCT id, challenge_id, user_id FROM responses),
+points AS (SELECT TIMESTAMP '@AS_OF@' - INTERVAL (7 * k) DAY AS as_of FROM range(0, @WEEKS@) t(k)),
+recent AS (SELECT points.as_of, c.id AS challenge_id, c.team_id
+           FROM points JOIN challenges c
+             ON CAST(c.challenge_date AS TIMESTAMP) >= points.as_of - INTERVAL 30 DAY
+            AND CAST(c.challenge_date AS TIMESTAMP) <= points.as_of),
+counts AS (
+  SELECT m.id AS user_id, points.as_of,
+         (SELECT COUNT(*) FROM recent
+          WHERE recent.as_of = points.as_of AND recent.team_id = m.team_id) AS c,
+         (SELECT COUNT(*) FROM uniq JOIN recent USING (challenge_id)
+          WHERE recent.as_of = points.as_of AND uniq.user_id = m.id
+            AND recent.team_id = m.team_id) AS n
+  FROM profiles m, points WHERE m.role = 'POD_MEMBER')
 SELECT user_id, as_of, c AS total_challenges, n AS total_responses,
        CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
-FROM s
+FROM counts
 """
 
 CHALLENGE_PARTICIPATION_SQL = r"""

@@ -41,43 +41,46 @@ def pod_scorecard(pods: DataFrame, profiles: DataFrame, challenges: DataFrame,
 
 # DuckDB reference SQL over the raw tables; @AS_OF@ is the reporting instant.
 MEMBER_SCORECARD_SQL = r"""
-WITH r AS (SELECT DISTINCT * FROM responses),
-w AS (SELECT id, team_id FROM challenges
-      WHERE CAST(challenge_date AS TIMESTAMP)
-            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY AND TIMESTAMP '@AS_OF@'),
-rate AS (SELECT p.id AS user_id, COUNT(DISTINCT w.id) AS c, COUNT(DISTINCT r.id) AS n
-         FROM profiles p LEFT JOIN w ON w.team_id = p.team_id
-         LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
-         WHERE p.role = 'POD_MEMBER' GROUP BY p.id),
-tot AS (SELECT user_id, SUM(grade_score) AS total_score, COUNT(*) AS all_responses
-        FROM r GROUP BY user_id)
-SELECT p.id AS user_id, p.team_id, p.email, tot.total_score,
-       COALESCE(tot.all_responses, 0) AS all_responses,
-       rate.c AS window_challenges, rate.n AS window_responses,
-       CASE WHEN rate.c = 0 THEN 0.0 ELSE ((20000 * rate.n + rate.c) // (2 * rate.c)) / 100.0 END
-         AS response_rate
-FROM profiles p JOIN rate ON rate.user_id = p.id LEFT JOIN tot ON tot.user_id = p.id
-WHERE p.role = 'POD_MEMBER'
+WITH uniq AS (SELECT DISTINCT id, challenge_id, user_id, grade_score FROM responses),
+recent AS (SELECT id AS challenge_id, team_id FROM challenges
+           WHERE CAST(challenge_date AS TIMESTAMP) >= TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY
+             AND CAST(challenge_date AS TIMESTAMP) <= TIMESTAMP '@AS_OF@'),
+parts AS (
+  SELECT m.id AS user_id, m.team_id, m.email,
+         (SELECT SUM(grade_score) FROM uniq WHERE uniq.user_id = m.id) AS total_score,
+         (SELECT COUNT(*) FROM uniq WHERE uniq.user_id = m.id) AS all_responses,
+         (SELECT COUNT(*) FROM recent WHERE recent.team_id = m.team_id) AS c,
+         (SELECT COUNT(*) FROM uniq JOIN recent USING (challenge_id)
+          WHERE uniq.user_id = m.id AND recent.team_id = m.team_id) AS n
+  FROM profiles m WHERE m.role = 'POD_MEMBER')
+SELECT user_id, team_id, email, total_score, all_responses, c AS window_challenges,
+       n AS window_responses, CASE WHEN c = 0 THEN 0.0 ELSE ((20000 * n + c) // (2 * c)) / 100.0 END AS response_rate
+FROM parts
 """
 
 POD_SCORECARD_SQL = r"""
-WITH r AS (SELECT DISTINCT * FROM responses),
-w AS (SELECT id, team_id FROM challenges
-      WHERE CAST(challenge_date AS TIMESTAMP)
-            BETWEEN TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY AND TIMESTAMP '@AS_OF@'),
-rate AS (SELECT pod.id AS pod_id, COUNT(w.id) AS c, COUNT(DISTINCT r.id) AS n
-         FROM pods pod
-         LEFT JOIN profiles p ON p.pod_id = pod.id AND p.role = 'POD_MEMBER'
-         LEFT JOIN w ON w.team_id = pod.team_id
-         LEFT JOIN r ON r.user_id = p.id AND r.challenge_id = w.id
-         GROUP BY pod.id),
-score AS (SELECT pods.id AS pod_id, AVG(r.grade_score) AS avg_score
-          FROM profiles pr JOIN pods ON pods.id = pr.pod_id AND pods.team_id = pr.team_id
-          JOIN r ON r.user_id = pr.id
-          WHERE pr.role = 'POD_MEMBER' GROUP BY pods.id)
-SELECT pods.id AS pod_id, pods.team_id, pods.name AS pod_name, score.avg_score,
-       rate.c AS total_challenges, rate.n AS total_responses,
-       CASE WHEN rate.c = 0 THEN 0.0 ELSE ((20000 * rate.n + rate.c) // (2 * rate.c)) / 100.0 END
-         AS response_rate
-FROM pods JOIN rate ON rate.pod_id = pods.id LEFT JOIN score ON score.pod_id = pods.id
+WITH uniq AS (SELECT DISTINCT id, challenge_id, user_id, grade_score FROM responses),
+recent AS (SELECT id AS challenge_id, team_id FROM challenges
+           WHERE CAST(challenge_date AS TIMESTAMP) >= TIMESTAMP '@AS_OF@' - INTERVAL 30 DAY
+             AND CAST(challenge_date AS TIMESTAMP) <= TIMESTAMP '@AS_OF@'),
+member_of AS (SELECT id AS user_id, pod_id, team_id FROM profiles WHERE role = 'POD_MEMBER'),
+answers AS (SELECT member_of.pod_id, uniq.id, uniq.user_id, uniq.challenge_id
+            FROM uniq JOIN member_of USING (user_id) JOIN recent USING (challenge_id)
+            JOIN pods ON pods.id = member_of.pod_id AND pods.team_id = recent.team_id),
+own AS (SELECT member_of.pod_id, uniq.grade_score
+        FROM uniq JOIN member_of USING (user_id)
+        JOIN pods ON pods.id = member_of.pod_id AND pods.team_id = member_of.team_id),
+parts AS (
+  SELECT pods.id AS pod_id, pods.team_id, pods.name AS pod_name,
+         (SELECT AVG(grade_score) FROM own WHERE own.pod_id = pods.id) AS avg_score,
+         (SELECT COUNT(*) FROM member_of WHERE member_of.pod_id = pods.id) AS m,
+         (SELECT COUNT(*) FROM recent WHERE recent.team_id = pods.team_id) AS c,
+         (SELECT COUNT(*) FROM answers WHERE answers.pod_id = pods.id) AS r,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, challenge_id FROM answers
+                                WHERE answers.pod_id = pods.id)) AS k
+  FROM pods),
+totals AS (SELECT *, greatest(m, 1) * c + r - k AS t FROM parts)
+SELECT pod_id, team_id, pod_name, avg_score, t AS total_challenges, r AS total_responses,
+       CASE WHEN t = 0 THEN 0.0 ELSE ((20000 * r + t) // (2 * t)) / 100.0 END AS response_rate
+FROM totals
 """
