@@ -514,7 +514,7 @@ def streaming_grading(spark: SparkSession, base_dir: str, model=models.keyword_g
     out = _out(spark, out_dir, "streaming_grading")
     stream = stream_table(spark, base_dir, "responses", max_files_per_trigger)
     live.live_grading(spark, stream, t.challenges, model, out, parallelism)
-    return spark.read.parquet(f"{out}/grades").drop("batch_id")
+    return spark.read.parquet(*live.finished_outputs(spark, f"{out}/grades", "grades"))
 
 
 def streaming_change_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -524,7 +524,7 @@ def streaming_change_apply(spark: SparkSession, base_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "streaming_change_apply")
     stream = stream_table(spark, base_dir, "change_requests", max_files_per_trigger)
     live.live_change_apply(spark, stream, t, out)
-    return spark.read.parquet(f"{out}/statuses").drop("batch_id")
+    return spark.read.parquet(*live.finished_outputs(spark, f"{out}/state", "statuses"))
 
 
 # --- grade prediction ---------------------------------------------------------------------
@@ -538,7 +538,7 @@ def score_predictor(spark: SparkSession, base_dir: str, out_dir: str | None = No
     t = _tables(spark, base_dir)
     out = _out(spark, out_dir, "score_predictor")
     fit = predictor.train_and_predict(t.responses, t.challenges)
-    fit.model.write().overwrite().save(f"{out}/model")
+    fit.model.write().save(f"{out}/model")
     spark.createDataFrame([(fit.holdout_mae, fit.baseline_mae)],
                           "holdout_mae double, baseline_mae double").write.json(f"{out}/metrics")
     fit.predictions.write.parquet(f"{out}/predictions")

@@ -32,13 +32,13 @@ def load_table(spark: SparkSession, base_dir: str, name: str, out_dir: str) -> D
     _, key = TABLES[name]
     raw = read_table(spark, base_dir, name)
     annotated_path = f"{out_dir}/annotated/{name}"
-    _annotate(raw, key).write.mode("overwrite").parquet(annotated_path)
+    _annotate(raw, key).write.parquet(annotated_path)
     annotated = spark.read.parquet(annotated_path)
     bad = F.col(key).isNull() | (F.col("_variants") > 1)
     columns = raw.columns
-    annotated.where(~bad).select(*columns).write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+    annotated.where(~bad).select(*columns).write.parquet(f"{out_dir}/clean/{name}")
     (annotated.where(bad).select(*columns, "_copies")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}"))
+     .write.parquet(f"{out_dir}/quarantine/{name}"))
     return annotated.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),

@@ -38,6 +38,7 @@ from coachlytics.operators.asof import DEFAULT_WIDTH, latest_before
 from coachlytics.schemas import (
     ADMIN_KINDS, CHALLENGES, CHANGE_KINDS, PODS, POD_MEMBER, PROFILES, RESPONSES, TEAM_ADMIN)
 from coachlytics.session import cut_lineage
+from coachlytics.sources.attempts import finished_attempt, mark_finished, new_attempt
 from coachlytics.sources.changes import parse_changes
 from coachlytics.sources.tables import Tables
 
@@ -357,19 +358,14 @@ def _final_responses(responses: DataFrame, new_r: DataFrame, sub: DataFrame) ->
         if n in fields else table[n] for n in names])
 
 
-def _has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def replay_change_log(spark: SparkSession, t: Tables, out_dir: str, chunk_seqs: int | None = None,
                       allow_role: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Replays the whole log, optionally in chunks of ``chunk_seqs`` seqs, and writes the results.
 
-    Writes ``chunk=<k>/statuses`` and ``chunk=<k>/<table>`` for each chunk
-    under ``out_dir``; a chunk whose ``done`` marker exists is skipped on a
-    restart and its tables are the next chunk's input. Returns
+    Each chunk writes ``statuses`` and the four tables into an attempt
+    folder under ``chunk=<k>`` and marks it finished; on a restart a
+    finished chunk is reused (its tables are the next chunk's input) and an
+    unfinished one is computed again in a new attempt folder. Returns
     ``(seq, kind, status)`` for every distinct seq.
     """
     log = t.change_requests
@@ -383,15 +379,17 @@ def replay_change_log(spark: SparkSession, t: Tables, out_dir: str, chunk_seqs:
     done_paths = []
     for start in range(lo, hi + 1, step):
         folder = f"{out_dir}/chunk={chunk}"
-        if not _has_output(spark, f"{folder}/done"):
+        attempt = finished_attempt(spark, folder)
+        if attempt is None:
+            attempt = new_attempt(folder)
             part = log.where((F.col("seq") >= start) & (F.col("seq") < start + step))
             statuses, tables = replay_changes(state.replace(change_requests=part), allow_role, width)
-            statuses.write.mode("overwrite").parquet(f"{folder}/statuses")
+            statuses.write.parquet(f"{attempt}/statuses")
             for name in OUTPUT_TABLES:
-                tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-            spark.range(1).write.mode("overwrite").parquet(f"{folder}/done")
-        state = state.replace(**{name: spark.read.parquet(f"{folder}/{name}")
+                tables[name].write.parquet(f"{attempt}/{name}")
+            mark_finished(spark, attempt)
+        state = state.replace(**{name: spark.read.parquet(f"{attempt}/{name}")
                                  for name in OUTPUT_TABLES})
-        done_paths.append(f"{folder}/statuses")
+        done_paths.append(f"{attempt}/statuses")
         chunk += 1
     return spark.read.parquet(*done_paths)

@@ -9,8 +9,9 @@ the checkpoint resumes without counting any row twice. Late rows still
 count: no watermark ever evicts them.
 
 Each micro-batch's complete aggregate goes through ``foreachBatch``, which
-joins the small static tables and writes that update of the result to
-``updates/batch_id=<n>``; a retried batch overwrites its own folder. State
+joins the small static tables and writes that update of the result under
+``updates/batch_id=<n>``; a batch replayed after a restart finds its update
+already written and leaves it. State
 lives in the RocksDB state store (off-heap, spilling to local disk and
 checkpointed to the shared folder) unless the session chose another one.
 """
@@ -29,31 +30,22 @@ from coachlytics.operators.grading import Model, grade_responses
 from coachlytics.operators.participation import windowed_challenges
 from coachlytics.plans.replay import OUTPUT_TABLES, replay_changes
 from coachlytics.schemas import POD_MEMBER
+from coachlytics.sources.attempts import (
+    finished_attempt, finished_batches, mark_finished, new_attempt)
 from coachlytics.sources.tables import Tables
 
 
-def _list_batches(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
-    """Batch ids of the ``batch_id=<n>`` folders under ``path`` whose ``marker`` exists."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def latest_update(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The most recent update written by a live report, or None before the first batch."""
-    batches = _list_batches(spark, f"{out_dir}/updates")
+    batches = finished_batches(spark, f"{out_dir}/updates")
     if not batches:
         return None
-    return spark.read.parquet(f"{out_dir}/updates/batch_id={batches[-1]}")
+    return spark.read.parquet(f"{batches[max(batches)]}/result")
+
+
+def finished_outputs(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Paths of output ``name`` in every finished batch under ``folder``."""
+    return [f"{attempt}/{name}" for attempt in finished_batches(spark, folder).values()]
 
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -82,7 +74,14 @@ def run_stream(df: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], N
 
 
 def _write_update(result: DataFrame, out_dir: str, batch_id: int) -> None:
-    result.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+    """Writes one update; a batch replayed after a restart finds its update already there."""
+    spark = result.sparkSession
+    folder = f"{out_dir}/updates/batch_id={batch_id}"
+    if finished_attempt(spark, folder):
+        return
+    attempt = new_attempt(folder)
+    result.write.parquet(f"{attempt}/result")
+    mark_finished(spark, attempt)
 
 
 def live_user_response_rates(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
@@ -186,21 +185,26 @@ def live_grading(spark: SparkSession, stream: DataFrame, challenges: DataFrame,
                  out_dir: str, parallelism: int | None = None, trigger: dict | None = None):
     """Grades new ungraded responses as they arrive; never requests a response already graded.
 
-    Results are appended to ``grades/batch_id=<n>``. Before calling the
-    model, a batch drops the ids already present in any finished grades
-    folder, so a batch retried after a stop sends only what is missing.
+    Results are appended under ``grades/batch_id=<n>``. Before calling the
+    model, a batch drops the ids already present in any finished batch, and
+    a batch that already finished is skipped, so a restart never requests a
+    response already graded.
     """
     fresh = stream.where(F.col("grade_score").isNull()).dropDuplicates(["id"])
     grades_dir = f"{out_dir}/grades"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = [b for b in _list_batches(spark, grades_dir) if b != batch_id]
+        folder = f"{grades_dir}/batch_id={batch_id}"
+        if finished_attempt(spark, folder):
+            return
+        done = finished_outputs(spark, grades_dir, "grades")
         todo = batch
         if done:
-            graded = spark.read.parquet(*[f"{grades_dir}/batch_id={b}" for b in done])
+            graded = spark.read.parquet(*done)
             todo = batch.join(graded.select(F.col("response_id").alias("id")), "id", "left_anti")
-        result = grade_responses(todo, challenges, model, parallelism)
-        result.write.mode("overwrite").parquet(f"{grades_dir}/batch_id={batch_id}")
+        attempt = new_attempt(folder)
+        grade_responses(todo, challenges, model, parallelism).write.parquet(f"{attempt}/grades")
+        mark_finished(spark, attempt)
 
     return run_stream(fresh, out_dir, handle, "append", trigger)
 
@@ -210,23 +214,27 @@ def live_change_apply(spark: SparkSession, stream: DataFrame, t: Tables, out_dir
     """Applies change requests as they arrive, keeping table snapshots current.
 
     Each micro-batch is replayed in seq order on the snapshots the previous
-    batch left (``state/batch_id=<n>/<table>``); statuses go to
-    ``statuses/batch_id=<n>``. A request delivered twice is applied once.
+    batch left; each batch writes its statuses and tables into an attempt
+    folder under ``state/batch_id=<n>``. A request delivered twice is
+    applied once.
     """
     fresh = stream.dropDuplicates(["seq"])
     state_dir = f"{out_dir}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = [b for b in _list_batches(spark, state_dir, "done/_SUCCESS") if b < batch_id]
+        folder = f"{state_dir}/batch_id={batch_id}"
+        if finished_attempt(spark, folder):
+            return
+        earlier = {b: a for b, a in finished_batches(spark, state_dir).items() if b < batch_id}
         state = t
         if earlier:
-            prev = f"{state_dir}/batch_id={earlier[-1]}"
+            prev = earlier[max(earlier)]
             state = t.replace(**{n: spark.read.parquet(f"{prev}/{n}") for n in OUTPUT_TABLES})
         statuses, tables = replay_changes(state.replace(change_requests=batch), allow_role)
-        statuses.write.mode("overwrite").parquet(f"{out_dir}/statuses/batch_id={batch_id}")
-        folder = f"{state_dir}/batch_id={batch_id}"
+        attempt = new_attempt(folder)
+        statuses.write.parquet(f"{attempt}/statuses")
         for name in OUTPUT_TABLES:
-            tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-        spark.range(1).write.mode("overwrite").parquet(f"{folder}/done")
+            tables[name].write.parquet(f"{attempt}/{name}")
+        mark_finished(spark, attempt)
 
     return run_stream(fresh, out_dir, handle, "append", trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coachlytics.plans import replay
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
+from coachlytics.sources.attempts import finished_attempt
 from coachlytics.sources.tables import load_tables
 from tests import brute_changes
 from tests.conftest import data_dir
@@ -28,7 +29,7 @@ def test_replay_matches_sequential(spark, folder, out_dir):
     want_status, want_final = brute_changes.replay(brute_changes.load(base))
     got_rows = {r["seq"]: (r["kind"], r["status"]) for r in got.collect()}
     assert got_rows == want_status
-    last = f"{out_dir}/chunk=0"
+    last = finished_attempt(spark, f"{out_dir}/chunk=0")
     for name, schema in SCHEMAS.items():
         names = [f.name for f in schema.fields]
         got_t = [tuple(norm(v) for v in r) for r in spark.read.parquet(f"{last}/{name}")
