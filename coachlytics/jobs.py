@@ -389,6 +389,12 @@ def rubric_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return rubrics.rubric_totals(t.challenges)
 
 
+def rubric_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and month: rubric coverage, size, points and critical or bonus use."""
+    t = _tables(spark, base_dir)
+    return rubrics.rubric_drift(t.challenges)
+
+
 def grade_responses(spark: SparkSession, base_dir: str, model=models.keyword_grader,
                     parallelism: int | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
