@@ -116,8 +116,8 @@ SELECT 'profile_pod_other_team', p.id FROM profiles p JOIN pods ON pods.id = p.p
 DUPLICATE_RESPONSE_AUDIT_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM responses)
 SELECT challenge_id, user_id, list(id ORDER BY id) AS response_ids, COUNT(*) AS rows,
-       COUNT(grade_score) AS graded, MIN(created_at) AS first_created_at,
-       MAX(created_at) AS last_created_at
+       COUNT(grade_score) AS graded, CAST(MIN(created_at) AS TIMESTAMP) AS first_created_at,
+       CAST(MAX(created_at) AS TIMESTAMP) AS last_created_at
 FROM r GROUP BY challenge_id, user_id HAVING COUNT(*) >= 2
 """
 
@@ -134,6 +134,6 @@ SELECT t.id AS team_id,
           AND (p.role IS NULL OR p.role NOT IN ('POD_MEMBER', 'TEAM_ADMIN'))) AS other_roles,
        (SELECT COUNT(*) FROM challenges c WHERE c.team_id = t.id) AS challenges,
        COALESCE(act.responses, 0) AS responses, COALESCE(act.graded, 0) AS graded,
-       act.last_response_at
+       CAST(act.last_response_at AS TIMESTAMP) AS last_response_at
 FROM teams t LEFT JOIN act ON act.team_id = t.id
 """

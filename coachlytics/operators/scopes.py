@@ -95,7 +95,8 @@ def nonresponder_digest(challenges: DataFrame, profiles: DataFrame, responses: D
 POD_RESPONSES_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM responses)
 SELECT c.id AS challenge_id, c.team_id, pods.id AS pod_id, r.user_id, r.id AS response_id,
-       r.response_text, r.grade_score, r.grade_critique, r.created_at, p.email, p.name, p.role
+       r.response_text, r.grade_score, r.grade_critique, CAST(r.created_at AS TIMESTAMP) AS created_at,
+       p.email, p.name, p.role
 FROM challenges c
 JOIN pods ON pods.team_id = c.team_id
 JOIN profiles p ON p.team_id = c.team_id AND p.pod_id = pods.id
@@ -105,7 +106,8 @@ JOIN r ON r.challenge_id = c.id AND r.user_id = p.id
 TEAM_RESPONSES_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM responses)
 SELECT c.id AS challenge_id, c.team_id, r.user_id, r.id AS response_id, r.response_text,
-       r.grade_score, r.grade_critique, r.created_at, p.email, p.name, p.pod_id
+       r.grade_score, r.grade_critique, CAST(r.created_at AS TIMESTAMP) AS created_at,
+       p.email, p.name, p.pod_id
 FROM challenges c
 JOIN profiles p ON p.team_id = c.team_id AND p.role = 'POD_MEMBER'
 JOIN r ON r.challenge_id = c.id AND r.user_id = p.id
