@@ -19,8 +19,9 @@ _RESPONSE_VALUES = ("response_text", "grade_score", "grade_critique", "created_a
 
 
 def _responses(responses: DataFrame) -> DataFrame:
-    return responses.select(
-        "challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES).distinct()
+    """One row per response id, values exactly as stored (rows sharing an id are copies)."""
+    return responses.dropDuplicates(["id"]).select(
+        "challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES)
 
 
 def _challenges(challenges: DataFrame) -> DataFrame:

@@ -136,11 +136,11 @@ def load_tables(spark: SparkSession, base_dir: str, with_changes: bool = True) -
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
-    """Responses with exact repeats removed.
+    """Responses with exact repeats removed, one row per id with values exactly as stored.
 
-    Rows that share an id are copies of one another, so distinct rows are
-    one row per id. ``distinct`` runs as a hash aggregate (keeping one row
-    per id with ``first`` would sort), and its shuffle key includes the id,
-    so it spreads evenly however skewed users or challenges are.
+    Rows that share an id are copies of one another. Reports that only
+    aggregate use ``distinct()`` on the few columns they need instead (a
+    hash aggregate); rows returned to callers keep their stored values,
+    which grouping on every column would normalise (-0.0 becomes 0.0).
     """
-    return responses.distinct()
+    return responses.dropDuplicates(["id"])
