@@ -70,6 +70,7 @@ def pod_response_rates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 def response_rate_trend(spark: SparkSession, base_dir: str, last_as_of=DEFAULT_AS_OF,
                         weeks: int = 12) -> DataFrame:
+    """Weekly history of every pod member's 30-day response rate, ending at ``last_as_of``."""
     t = _tables(spark, base_dir)
     return participation.response_rate_trend(t.profiles, t.challenges, t.responses,
                                               last_as_of, weeks)
@@ -82,16 +83,19 @@ def response_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def challenge_participation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per challenge: its team's pod members, responders, response rows and mean grade."""
     t = _tables(spark, base_dir)
     return participation.challenge_participation(t.challenges, t.profiles, t.responses)
 
 
 def member_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per pod member: all-time score total and responses with the 30-day response rate."""
     t = _tables(spark, base_dir)
     return scorecards.member_scorecard(t.profiles, t.challenges, t.responses, as_of)
 
 
 def pod_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per pod: all-time mean grade of its own-team members with its 30-day response rate."""
     t = _tables(spark, base_dir)
     return scorecards.pod_scorecard(t.pods, t.profiles, t.challenges, t.responses, as_of)
 
@@ -118,6 +122,7 @@ def pod_leaderboard(spark: SparkSession, base_dir: str, start=None, end=None, te
 
 def monthly_user_leaderboard(spark: SparkSession, base_dir: str, first_month=DEFAULT_MONTHS[0],
                              last_month=DEFAULT_MONTHS[1]) -> DataFrame:
+    """For each month in the range, every pod member's total grade over that month's responses."""
     t = _tables(spark, base_dir)
     return leaderboards.monthly_user_leaderboard(t.profiles, t.responses, first_month, last_month)
 
@@ -125,41 +130,49 @@ def monthly_user_leaderboard(spark: SparkSession, base_dir: str, first_month=DEF
 # --- directory ----------------------------------------------------------------------------
 
 def resolve_callers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every identity with the team, pod and role of its profile (nulls without one)."""
     t = _tables(spark, base_dir)
     return directory.resolve_callers(t.auth_users, t.profiles)
 
 
 def lookup_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole profile for every identity id, nulls where there is none."""
     t = _tables(spark, base_dir)
     return directory.lookup_profiles(t.auth_users, t.profiles)
 
 
 def team_pods(spark: SparkSession, base_dir: str, team_id=None) -> DataFrame:
+    """All pods of a team, or of every team, empty pods included."""
     t = _tables(spark, base_dir)
     return directory.team_pods(t.pods, team_id)
 
 
 def team_roster(spark: SparkSession, base_dir: str, team_id=None) -> DataFrame:
+    """Every profile of a team with its pod name and its identity's current email."""
     t = _tables(spark, base_dir)
     return directory.team_roster(t.profiles, t.pods, t.auth_users, team_id)
 
 
 def match_team_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each identity mail domain with the lowest team whose domain field contains it."""
     t = _tables(spark, base_dir)
     return directory.match_team_domain(t.auth_users, t.teams)
 
 
 def signup_team_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For identities without a profile: the team they would join, or why not."""
     t = _tables(spark, base_dir)
     return directory.signup_team_resolution(t.auth_users, t.profiles, t.teams)
 
 
 def domain_overlap_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team pairs where one team's domain would also match the other team."""
     t = _tables(spark, base_dir)
     return directory.domain_overlap_audit(t.teams)
 
 
 def email_drift_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles whose stored email differs from their identity's email."""
     t = _tables(spark, base_dir)
     return directory.email_drift_audit(t.profiles, t.auth_users)
 
@@ -168,16 +181,19 @@ def email_drift_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def challenges_in_range(spark: SparkSession, base_dir: str, start=DEFAULT_RANGE[0],
                         end=DEFAULT_RANGE[1], team_id=None) -> DataFrame:
+    """Challenges scheduled between two dates, newest first."""
     t = _tables(spark, base_dir)
     return catalog.challenges_in_range(t.challenges, start, end, team_id)
 
 
 def latest_challenge(spark: SparkSession, base_dir: str, team_id=None) -> DataFrame:
+    """Per team, the most recently written challenge."""
     t = _tables(spark, base_dir)
     return catalog.latest_challenge(t.challenges, team_id)
 
 
 def lookup_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One canonical response (lowest id) per challenge and member."""
     t = _tables(spark, base_dir)
     return catalog.lookup_responses(t.responses)
 
@@ -201,21 +217,25 @@ def challenge_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 # --- scopes -------------------------------------------------------------------------------
 
 def pod_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every challenge and pod of its team, the responses by that pod's profiles."""
     t = _tables(spark, base_dir)
     return scopes.pod_responses(t.challenges, t.pods, t.profiles, t.responses)
 
 
 def team_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every challenge, the responses by its team's pod members."""
     t = _tables(spark, base_dir)
     return scopes.team_responses(t.challenges, t.profiles, t.responses)
 
 
 def pod_nonresponders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every challenge and pod of its team, the pod's profiles without a response."""
     t = _tables(spark, base_dir)
     return scopes.pod_nonresponders(t.challenges, t.pods, t.profiles, t.responses)
 
 
 def team_nonresponders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every challenge, its team's pod members without a response."""
     t = _tables(spark, base_dir)
     return scopes.team_nonresponders(t.challenges, t.profiles, t.responses)
 
@@ -234,26 +254,31 @@ def nonresponder_digest(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
 # --- audits and sketches ------------------------------------------------------------------
 
 def reference_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose references point to missing parents, and members in another team's pod."""
     t = _tables(spark, base_dir)
     return audits.reference_audit(t.teams, t.pods, t.profiles, t.challenges, t.responses)
 
 
 def duplicate_response_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member and challenge pairs holding more than one response id."""
     t = _tables(spark, base_dir)
     return audits.duplicate_response_audit(t.responses)
 
 
 def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team: roster by role, pods, challenges, responses, graded and last activity."""
     t = _tables(spark, base_dir)
     return audits.team_summary(t.teams, t.pods, t.profiles, t.challenges, t.responses)
 
 
 def approx_daily_active_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct answering members per team and day (theta sketches)."""
     t = _tables(spark, base_dir)
     return sketches.approx_daily_active_members(t.profiles, t.responses)
 
 
 def score_quantiles_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile grade per team (KLL sketches)."""
     t = _tables(spark, base_dir)
     return sketches.score_quantiles_by_team(t.profiles, t.responses)
 
@@ -276,6 +301,7 @@ def read_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def authorize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admin-only change requests labelled ok or unauthorized from the actor's role."""
     t = _tables(spark, base_dir)
     return changes.authorize_changes(t.change_requests, t.profiles)
 
@@ -302,6 +328,7 @@ def _replace_job(spark, base_dir, name, table_name, new_table, status, out_dir):
 
 
 def insert_challenges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies posted challenges; writes the snapshot and statuses; returns the new rows."""
     t = _tables(spark, base_dir)
     rows, status = changes.insert_challenges(t.change_requests, t.profiles, t.challenges)
     return _append_job(spark, base_dir, "insert_challenges", "challenges", t.challenges, rows, status,
@@ -309,18 +336,21 @@ def insert_challenges(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def update_challenges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies admins' challenge edits; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.update_challenges(t.change_requests, t.profiles, t.challenges)
     return _replace_job(spark, base_dir, "update_challenges", "challenges", table, status, out_dir)
 
 
 def delete_challenges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies admins' challenge deletions; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.delete_challenges(t.change_requests, t.profiles, t.challenges)
     return _replace_job(spark, base_dir, "delete_challenges", "challenges", table, status, out_dir)
 
 
 def init_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Opens draft responses; writes the snapshot and statuses; returns the new rows."""
     t = _tables(spark, base_dir)
     rows, status = changes.init_responses(t.change_requests, t.auth_users, t.responses)
     return _append_job(spark, base_dir, "init_responses", "responses", t.responses, rows, status,
@@ -328,24 +358,28 @@ def init_responses(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def submit_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores submitted answers and grades; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.submit_responses(t.change_requests, t.auth_users, t.responses)
     return _replace_job(spark, base_dir, "submit_responses", "responses", table, status, out_dir)
 
 
 def insert_pods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies created pods; writes the snapshot and statuses; returns the new rows."""
     t = _tables(spark, base_dir)
     rows, status = changes.insert_pods(t.change_requests, t.profiles, t.pods)
     return _append_job(spark, base_dir, "insert_pods", "pods", t.pods, rows, status, PODS, out_dir)
 
 
 def rename_pods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies pod renames; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.rename_pods(t.change_requests, t.profiles, t.pods)
     return _replace_job(spark, base_dir, "rename_pods", "pods", table, status, out_dir)
 
 
 def provision_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Creates profiles for new identities; writes the snapshot and statuses; returns the new rows."""
     t = _tables(spark, base_dir)
     rows, status = changes.provision_profiles(t.change_requests, t.auth_users, t.teams, t.profiles)
     return _append_job(spark, base_dir, "provision_profiles", "profiles", t.profiles, rows, status,
@@ -354,24 +388,28 @@ def provision_profiles(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def patch_profiles(spark: SparkSession, base_dir: str, allow_role: bool = True,
                    out_dir: str | None = None) -> DataFrame:
+    """Applies members' truthy profile edits; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.patch_profiles(t.change_requests, t.profiles, allow_role)
     return _replace_job(spark, base_dir, "patch_profiles", "profiles", table, status, out_dir)
 
 
 def set_profile_fields(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies members' name and pod settings; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.set_profile_fields(t.change_requests, t.profiles)
     return _replace_job(spark, base_dir, "set_profile_fields", "profiles", table, status, out_dir)
 
 
 def assign_roles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies admins' role assignments; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.assign_roles(t.change_requests, t.profiles)
     return _replace_job(spark, base_dir, "assign_roles", "profiles", table, status, out_dir)
 
 
 def assign_pods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies admins' pod assignments; writes the snapshot and statuses; returns it."""
     t = _tables(spark, base_dir)
     table, status = changes.assign_pods(t.change_requests, t.profiles)
     return _replace_job(spark, base_dir, "assign_pods", "profiles", table, status, out_dir)
@@ -380,11 +418,13 @@ def assign_pods(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 # --- rubrics and grading ------------------------------------------------------------------
 
 def parse_rubrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rubric split into ordered criteria with points."""
     t = _tables(spark, base_dir)
     return rubrics.parse_rubrics(t.challenges)
 
 
 def rubric_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per challenge: criteria, total points, critical and bonus counts."""
     t = _tables(spark, base_dir)
     return rubrics.rubric_totals(t.challenges)
 
@@ -397,18 +437,21 @@ def rubric_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grade_responses(spark: SparkSession, base_dir: str, model=models.keyword_grader,
                     parallelism: int | None = None) -> DataFrame:
+    """Whole-response grades from ``model`` (offline keyword grader by default)."""
     t = _tables(spark, base_dir)
     return grading.grade_responses(t.responses, t.challenges, model, parallelism)
 
 
 def grade_criteria(spark: SparkSession, base_dir: str, model=models.criterion_grader,
                    parallelism: int | None = None) -> DataFrame:
+    """Per-criterion grades from ``model`` (offline criterion grader by default)."""
     t = _tables(spark, base_dir)
     return grading.grade_criteria(t.responses, t.challenges, model, parallelism)
 
 
 def infer_rubrics(spark: SparkSession, base_dir: str, model=models.rubric_drafter,
                   parallelism: int | None = None) -> DataFrame:
+    """Drafted rubrics from ``model`` (offline sentence drafter by default)."""
     t = _tables(spark, base_dir)
     return grading.infer_rubrics(t.challenges, model, parallelism)
 
@@ -416,6 +459,7 @@ def infer_rubrics(spark: SparkSession, base_dir: str, model=models.rubric_drafte
 def summarize_critiques(spark: SparkSession, base_dir: str, model=models.critique_merger,
                         criterion_model=models.criterion_grader,
                         parallelism: int | None = None) -> DataFrame:
+    """Criterion grades merged into one note per response, with score totals."""
     t = _tables(spark, base_dir)
     grades = grading.grade_criteria(t.responses, t.challenges, criterion_model, parallelism)
     return grading.summarize_critiques(grades, model, parallelism)
@@ -423,6 +467,7 @@ def summarize_critiques(spark: SparkSession, base_dir: str, model=models.critiqu
 
 def regrade_failed_criteria(spark: SparkSession, base_dir: str, model=models.criterion_grader,
                             max_attempts: int = 3, parallelism: int | None = None) -> DataFrame:
+    """Criterion grades with failed model calls retried up to ``max_attempts``."""
     t = _tables(spark, base_dir)
     return grading.regrade_failed_criteria(t.responses, t.challenges, model, max_attempts,
                                            parallelism)
@@ -431,6 +476,7 @@ def regrade_failed_criteria(spark: SparkSession, base_dir: str, model=models.cri
 def grade_agreement(spark: SparkSession, base_dir: str, whole_model=models.keyword_grader,
                     criterion_model=models.criterion_grader,
                     parallelism: int | None = None) -> DataFrame:
+    """Whole-response grade against the rescaled sum of criterion grades."""
     t = _tables(spark, base_dir)
     return grading.grade_agreement(t.responses, t.challenges, whole_model, criterion_model,
                                    parallelism)
@@ -439,6 +485,7 @@ def grade_agreement(spark: SparkSession, base_dir: str, whole_model=models.keywo
 def grade_new_responses(spark: SparkSession, base_dir: str, criterion_model=models.criterion_grader,
                         summary_model=models.critique_merger, out_dir: str | None = None,
                         parallelism: int | None = None) -> DataFrame:
+    """Grades every ungraded response and stores the grades; restartable."""
     t = _tables(spark, base_dir)
     return grading_runs.grade_new_responses(
         spark, t.responses, t.challenges, criterion_model, summary_model,
@@ -447,6 +494,7 @@ def grade_new_responses(spark: SparkSession, base_dir: str, criterion_model=mode
 
 def rubric_backfill(spark: SparkSession, base_dir: str, model=models.rubric_drafter,
                     out_dir: str | None = None, parallelism: int | None = None) -> DataFrame:
+    """Drafts and stores rubrics for challenges whose rubric is missing."""
     t = _tables(spark, base_dir)
     return grading_runs.rubric_backfill(spark, t.challenges, model,
                                         _out(spark, out_dir, "rubric_backfill"), parallelism)
