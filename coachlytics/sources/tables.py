@@ -133,14 +133,3 @@ def load_tables(spark: SparkSession, base_dir: str, with_changes: bool = True) -
         responses=read("responses"),
         change_requests=read("change_requests") if with_changes else None,
     )
-
-
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """Responses with exact repeats removed, one row per id with values exactly as stored.
-
-    Rows that share an id are copies of one another. Reports that only
-    aggregate use ``distinct()`` on the few columns they need instead (a
-    hash aggregate); rows returned to callers keep their stored values,
-    which grouping on every column would normalise (-0.0 becomes 0.0).
-    """
-    return responses.dropDuplicates(["id"])
