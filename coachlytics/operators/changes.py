@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachlytics.functions.domains import fold_case, substring_index
+from coachlytics.functions.domains import fold_case, probe_lengths, substring_index
 from coachlytics.functions.expressions import (
     email_domain, email_local_part, truthy_boolean, truthy_number, truthy_string)
 from coachlytics.schemas import (
@@ -261,9 +261,9 @@ def provision_profiles(change_requests: DataFrame, auth_users: DataFrame, teams:
     recs = recs.join(ident, recs["actor_id"] == ident["_aid"], "left")
     have = profiles.select(F.col("id").alias("_pid")).distinct()
     recs = recs.join(have, recs["actor_id"] == have["_pid"], "left")
-    index = substring_index(teams)
-    recs = recs.join(index, fold_case(email_domain(F.col("identity_email"))) == index["piece"],
-                     "left")
+    recs = recs.withColumn("_probe", email_domain(F.col("identity_email")))
+    index = substring_index(teams, probe_lengths(recs, "_probe"))
+    recs = recs.join(index, fold_case(F.col("_probe")) == index["piece"], "left")
     email = F.col("identity_email")
     one_team = F.coalesce(F.col("team_count"), F.lit(0)) == 1
     pre = (F.when(F.col("actor_id").isNull() | F.col("_aid").isNull(), "unauthorized")

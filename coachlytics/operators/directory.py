@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachlytics.functions.domains import fold_case, probe_of_email, substring_index, substring_pairs
+from coachlytics.functions.domains import (
+    fold_case, probe_lengths, probe_of_email, substring_index, substring_pairs)
 from coachlytics.functions.expressions import email_domain, trim_space
 from coachlytics.schemas import PROFILES
 
@@ -60,7 +61,7 @@ def match_team_domain(auth_users: DataFrame, teams: DataFrame) -> DataFrame:
     the same team. Null when no team matches.
     """
     probes = email_probes(auth_users).withColumn("piece", fold_case(F.col("probe")))
-    index = substring_index(teams)
+    index = substring_index(teams, probe_lengths(probes, "probe"))
     return probes.join(index, "piece", "left").select(
         "probe", F.col("first_team_id").alias("team_id"))
 
@@ -71,7 +72,7 @@ def signup_team_resolution(auth_users: DataFrame, profiles: DataFrame,
     waiting = auth_users.join(profiles.select("id"), "id", "left_anti")
     probe = email_domain(F.col("email"))
     with_probe = waiting.select("id", "email", probe.alias("probe"))
-    index = substring_index(teams)
+    index = substring_index(teams, probe_lengths(with_probe, "probe"))
     joined = with_probe.join(index, fold_case(with_probe["probe"]) == index["piece"], "left")
     matches = F.coalesce(F.col("team_count"), F.lit(0)).cast("long")
     status = (F.when(F.col("email").isNull(), "no_email")
@@ -96,7 +97,8 @@ def domain_overlap_audit(teams: DataFrame) -> DataFrame:
         F.explode(F.split(F.col("domain"), ",")).alias("entry"))
     probes = (entries.select("team_id", fold_case(trim_space(F.col("entry"))).alias("probe"))
               .where(F.col("probe") != "").distinct())
-    pairs = substring_pairs(teams).withColumnRenamed("team_id", "other_team_id")
+    pairs = substring_pairs(teams, probe_lengths(probes, "probe")).withColumnRenamed(
+        "team_id", "other_team_id")
     joined = probes.join(pairs, probes["probe"] == pairs["piece"])
     return joined.where(F.col("team_id") != F.col("other_team_id")).select(
         "team_id", "other_team_id", "probe")
