@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, for runs outside a cluster")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master, shuffle_partitions=None)
     result = getattr(jobs, args.job)(spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
     export_json(result, args.output)
     return 0

@@ -41,12 +41,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "coachlytics",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create a session for command-line use and tests."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+def build_session(master: str | None = "local[*]", app_name: str = "coachlytics",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """Create a session for command-line use and tests.
+
+    With ``master=None`` the master and the shuffle partitions come from the
+    launcher (spark-submit on a cluster) instead of being set here.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
