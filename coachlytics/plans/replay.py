@@ -226,8 +226,8 @@ def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataF
         .otherwise("ok")) for kind in ("patch_profiles", "set_profile_fields")}
 
     # Responses: a pair exists from the input or from its first good draft.
-    pairs = t.responses.select(F.col("challenge_id").alias("_rc"),
-                               F.col("user_id").alias("_ru")).distinct()
+    pairs = cut_lineage(t.responses.select(F.col("challenge_id").alias("_rc"),
+                                           F.col("user_id").alias("_ru")).distinct())
     init = _kind(recs, "init_responses")
     init = init.join(pairs, (init["challenge_id"] == pairs["_rc"])
                      & (init["actor_id"] == pairs["_ru"]), "left")
