@@ -7,22 +7,21 @@ text that is left. The operators themselves return the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlytics.llm import line_dedup, mixing
-from coachlytics.llm.work import read_corpus
-
-
-def _sha256(column: str):
-    return F.sha2(F.col(column).cast("binary"), 256)
+from coachlytics.llm import (
+    decontamination, language, line_dedup, mixing, quality, token_counts)
+from coachlytics.llm.work import read_corpus, sha256
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of 40 characters or more that 5 documents share, removed from all but the last."""
     docs = read_corpus(spark, base_dir, "documents")
     return line_dedup.dedup_lines(docs.select("doc_id", "text"), min_chars=40, min_docs=5).select(
-        "doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
+        "doc_id", "n_lines", "n_dropped", sha256(F.col("text")).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +30,33 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.plan_mix(docs.select("doc_id", "source", "text"), weights=[3, 1, 2],
                            share=1.5, max_epochs=2.0).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that lie in a 10-word passage of a benchmark item."""
+    return decontamination.contamination_report(
+        read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+
+
+def token_counts_report(spark: SparkSession, base_dir: str,
+                        tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document under a 50k byte-level vocabulary, and which exceed 512.
+
+    The vocabulary file is looked up in ``tokenizer_dir``, by default the
+    folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_counts.token_report(read_corpus(spark, base_dir, "documents"),
+                                     os.path.join(folder, "byte_bpe_50k.json"), limit=512)
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document, learned from three quarters of the labelled ones."""
+    return language.language_report(read_corpus(spark, base_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of each document and whether its lines are content enough to keep it."""
+    docs = read_corpus(spark, base_dir, "documents")
+    field = quality.train(docs, read_corpus(spark, base_dir, "labels"))
+    return quality.judge(docs.select("doc_id", "text"), field).drop("text", "content_share")

@@ -17,41 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlytics.llm import textscan
-from coachlytics.llm.textscan import SPACE_SEPARATED, Chunk
-from coachlytics.llm.work import store, without
-
-
-def _line_spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all lines, and the number of lines before each text."""
-    breaks = np.flatnonzero(chunk.data == 10)
-    before = np.searchsorted(breaks, chunk.offsets)
-    # A text's last line ends with the text, the others at their line feed.
-    ends = np.insert(breaks, before[1:], chunk.offsets[1:])
-    first = before + np.arange(len(before))
-    starts = np.empty_like(ends)
-    starts[1:] = ends[:-1] + 1
-    starts[first[:-1]] = chunk.offsets[:-1]
-    return starts, ends, first
+from coachlytics.llm.line_spans import count_between, line_spans, solid_spans
+from coachlytics.llm.textscan import Chunk
+from coachlytics.llm.work import schema_text, store, without
 
 
 def _line_keys(chunk: Chunk, starts: np.ndarray, ends: np.ndarray,
                min_chars: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the lines' keys, and which lines are long enough to count."""
-    solid = np.flatnonzero(SPACE_SEPARATED[chunk.data])
-    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
-    left, right = starts.copy(), starts.copy()
-    filled = high > low
-    left[filled], right[filled] = solid[low[filled]], solid[high[filled] - 1] + 1
-    chars = np.zeros(len(chunk.data) + 1, dtype=np.int64)
-    np.cumsum((chunk.data & 0xC0) != 0x80, out=chars[1:])
+    left, right = solid_spans(chunk, starts, ends)
+    chars = count_between((chunk.data & 0xC0) != 0x80, left, right)
     keys = textscan.SpanHasher(textscan.ascii_lower(chunk.data)).spans(left, right)
-    return textscan.as_long(keys), chars[right] - chars[left] >= min_chars
+    return textscan.as_long(keys), chars >= min_chars
 
 
 def _hash_lines(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textscan.chunks(batches, "text"):
-            starts, ends, first = _line_spans(chunk)
+            starts, ends, first = line_spans(chunk)
             keys, long_enough = _line_keys(chunk, starts, ends, min_chars)
             text = np.repeat(np.arange(len(chunk)), np.diff(first))[long_enough]
             ids = chunk.rows.column(0).take(pa.array(text))
@@ -63,7 +46,7 @@ def _hash_lines(min_chars: int):
 def _drop_lines(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textscan.chunks(batches, "text"):
-            starts, ends, first = _line_spans(chunk)
+            starts, ends, first = line_spans(chunk)
             lost = chunk.rows.column("lost_lines__")
             keys = long_enough = None
             texts, dropped = [], np.zeros(len(chunk), dtype=np.int64)
@@ -103,13 +86,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = store(named.mapInArrow(_hash_lines(min_chars), f"doc_id {id_type}, line bigint")
                   .distinct(), "line_hashes")
-    shared = (found.groupBy("line")
-              .agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs))
+    # Stored, so that the join below is broadcast or can split the rows of a very common line.
+    shared = store(found.groupBy("line")
+                   .agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+                   .where(F.col("n_docs") >= min_docs), "shared_lines")
     lost = (found.join(shared, "line").where(F.col("doc_id") != F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_list("line").alias("lost_lines__")))
     rest = without(docs, "n_lines", "n_dropped")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
     return (rest.join(lost, "doc_id", "left").select(*[f"`{c}`" for c in rest.columns],
                                                      "lost_lines__")
-            .mapInArrow(_drop_lines(min_chars), f"{fields}, n_lines bigint, n_dropped bigint"))
+            .mapInArrow(_drop_lines(min_chars), f"{schema_text(rest)}, n_lines bigint, n_dropped bigint"))

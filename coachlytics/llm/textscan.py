@@ -200,20 +200,19 @@ def windows_within(words: Words, width: int) -> np.ndarray:
 def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """The position of the smallest hash in each window of ``width``, the first on ties.
 
-    Hashes are compared by their leading bits; the position fills the others,
-    so equal stretches of text choose the same relative position.
+    Hashes are compared by their leading 32 bits and then by position, so equal
+    stretches of text choose the same relative position.
     """
     n = len(values) - width + 1
     if n <= 0:
         return np.empty(0, dtype=np.int64)
-    bits = np.uint64(int(len(values)).bit_length())
-    low = (values >> bits << bits) | np.arange(len(values), dtype=np.uint64)
+    low = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
     span = 1
     while span < width:
         step = min(span, width - span)
         low = np.minimum(low[:-step], low[step:])
         span += step
-    return (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def cover(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -235,9 +234,17 @@ def with_columns(rows: pa.RecordBatch, values: dict[str, pa.Array]) -> pa.Record
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def count_words(rows: pa.RecordBatch, inside: np.ndarray = SPACE_SEPARATED,
+                lower: bool = False) -> pa.Array:
+    """Words in each text of the column ``text``; 0 for null."""
+    counts = [np.empty(0, dtype=np.int64)]
+    for chunk in chunks([rows], "text"):
+        data = ascii_lower(chunk.data) if lower else chunk.data
+        counts.append(find_words(data, chunk.offsets, inside).counts)
+    return pa.array(np.concatenate(counts))
+
+
 @arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Number of runs of anything but ASCII white space; 0 for null."""
-    rows = pa.RecordBatch.from_arrays([texts], names=["text"])
-    counts = [find_words(c.data, c.offsets, SPACE_SEPARATED).counts for c in chunks([rows], "text")]
-    return pa.array(np.concatenate(counts) if counts else np.empty(0, dtype=np.int64), pa.int64())
+    return count_words(pa.RecordBatch.from_arrays([texts], names=["text"]))

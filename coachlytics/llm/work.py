@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources.tables import table_path
@@ -40,3 +41,26 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that an operator is about to add under these names."""
     taken = {name.lower() for name in names}
     return df.select([f"`{c}`" for c in df.columns if c.lower() not in taken])
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key__``, which tells apart rows that share a ``doc_id``."""
+    return docs.withColumn("text_key__", F.xxhash64("text"))
+
+
+def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join of per-row results to ``docs`` on ``doc_id`` (null too) and ``text_key__``."""
+    found = found.withColumnsRenamed({"doc_id": "found_id__", "text_key__": "found_key__"})
+    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id__"))
+                      & (F.col("text_key__") == F.col("found_key__")), "left")
+            .drop("found_id__", "found_key__"))
+
+
+def schema_text(df: DataFrame) -> str:
+    """The schema of ``df`` as the text that ``mapInArrow`` takes."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def sha256(text: Column) -> Column:
+    """Lower-case hex SHA-256 of a string's UTF-8 bytes."""
+    return F.sha2(text.cast("binary"), 256)
