@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlytics.llm import (
-    decontamination, language, line_dedup, mixing, quality, token_counts)
+    decontamination, language, line_dedup, mixing, near_duplicates, quality,
+    token_counts)
 from coachlytics.llm.work import read_corpus, sha256
 
 
@@ -60,3 +61,12 @@ def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus(spark, base_dir, "documents")
     field = quality.train(docs, read_corpus(spark, base_dir, "labels"))
     return quality.judge(docs.select("doc_id", "text"), field).drop("text", "content_share")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their word pairs; the first of each group is kept."""
+    found = near_duplicates.find_near_duplicates(
+        read_corpus(spark, base_dir, "documents").select("doc_id", "text"),
+        shingle_words=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id",
+                        (F.col("doc_id") == F.col("component_id")).alias("kept"))
