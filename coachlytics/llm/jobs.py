@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlytics.llm import (
-    decontamination, language, line_dedup, mixing, near_duplicates, quality,
-    token_counts)
+    decontamination, html_text, language, line_dedup, mixing, near_duplicates, passage_dedup,
+    quality, suffix_dedup, token_counts)
 from coachlytics.llm.work import read_corpus, sha256
 
 
@@ -70,3 +70,24 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
         shingle_words=2, percent=80)
     return found.select("doc_id", "n_shingles", "component_id",
                         (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of each document inside a 100-byte string that occurs earlier in the corpus."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.dedup_strings(docs, width=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document inside a 13-word passage that an earlier document has."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    return passage_dedup.dedup_passages(docs, width=13).select(
+        "doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, forms and comments."""
+    pages = read_corpus(spark, base_dir, "pages")
+    texts = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
