@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coachlytics.functions.params import as_timestamp
+
 # White space removed by JavaScript's String.prototype.trim: ASCII white
 # space, Unicode space and line/paragraph separators (\p{Z}) and U+FEFF.
 _TRIM_PATTERN = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
@@ -67,5 +71,18 @@ def date_at_midnight(day: Column) -> Column:
 
 
 def ts(value) -> Column:
-    """A timestamp literal from a string or datetime (interpreted in UTC)."""
+    """A timestamp literal from a string, date or datetime, read as UTC.
+
+    A datetime travels as text: as a literal it would be read in the zone of
+    the machine that builds the plan.
+    """
+    if isinstance(value, dt.date):
+        value = as_timestamp(value).isoformat(sep=" ")
     return F.lit(value).cast("timestamp")
+
+
+def parse_json(text: Column) -> Column:
+    """A VARIANT of one whole JSON value; null if the text is malformed or goes on after it."""
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))

@@ -272,7 +272,7 @@ def team_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_daily_active_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct answering members per team and day (theta sketches)."""
+    """Distinct answering members per team and day."""
     t = _tables(spark, base_dir)
     return sketches.approx_daily_active_members(t.profiles, t.responses)
 

@@ -44,7 +44,7 @@ def _cover(have: Column, want: Column) -> Column:
 
 
 def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
-    """One feature row per distinct response id with an existing challenge."""
+    """One feature row per distinct response id; without its challenge, nothing is covered."""
     resp = (responses.select("id", "challenge_id", "response_text", "grade_score")
             .distinct()
             .withColumn("rw", content_words(F.col("response_text"))))
@@ -59,7 +59,7 @@ def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
                       / F.sum("points")).alias("rubric_cover"),
                      F.count("*").cast("double").alias("criteria"),
                      F.sum("points").alias("total_points")))
-    joined = resp.join(chal, "challenge_id").join(per_crit, "id", "left")
+    joined = resp.join(chal, "challenge_id", "left").join(per_crit, "id", "left")
     return joined.select(
         "id", "grade_score",
         _cover(F.col("rw"), F.col("iw")).alias("ideal_cover"),

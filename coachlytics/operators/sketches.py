@@ -1,8 +1,8 @@
-"""Approximate activity and score distributions for large dashboards.
+"""Activity and score distributions for large dashboards.
 
-Both reports aggregate with mergeable sketches, so every task reduces its
-rows to one sketch per group before the shuffle, and a team holding a large
-share of the data costs no more than any other.
+Every task reduces its rows before the shuffle, to distinct members per day
+or to one mergeable sketch per member, so a team holding a large share of
+the data costs no more than any other.
 """
 
 from __future__ import annotations
@@ -10,18 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Theta sketches with 2^14 nominal entries are exact up to 16,384 distinct
-# values per group and have a relative standard error near 0.8% beyond.
-THETA_LG_NOMINAL = 14
-
 # KLL sketch size: exact up to k values, normalized rank error near 0.2%
 # beyond (well inside 1%).
 KLL_K = 2000
 
 
-def approx_daily_active_members(profiles: DataFrame, responses: DataFrame,
-                                lg_nominal: int = THETA_LG_NOMINAL) -> DataFrame:
-    """Estimated distinct members answering, per author team and UTC day.
+def approx_daily_active_members(profiles: DataFrame, responses: DataFrame) -> DataFrame:
+    """Distinct members answering, per author team and UTC day.
 
     Responses are first reduced to distinct (user, day) pairs, a partial
     aggregation that collapses a prolific member map-side; only those pairs
@@ -31,9 +26,7 @@ def approx_daily_active_members(profiles: DataFrame, responses: DataFrame,
     teams = profiles.select(F.col("id").alias("user_id"), "team_id")
     return (active.join(teams, "user_id")
             .groupBy("team_id", "day")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_nominal))
-                 .alias("active_estimate"))
-            .select("team_id", "day", F.col("active_estimate").cast("long")))
+            .agg(F.count("*").alias("active_estimate")))
 
 
 def score_quantiles_by_team(profiles: DataFrame, responses: DataFrame,

@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables put them under the
 folder the cluster names in ``spark.checkpoint.dir``. When the session has
-none (a notebook or a test), the warehouse folder is used, which on a
-cluster is shared storage as well.
+none, a local session (a notebook or a test) uses its warehouse folder; on a
+cluster that is an error, because executors may not share that folder.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 
@@ -63,14 +64,16 @@ def build_session(master: str | None = "local[*]", app_name: str = "coachlytics"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; when unset, picks a folder under the
-    warehouse and registers it as the checkpoint folder.
+    Reads ``spark.checkpoint.dir``; when unset, a local session picks a folder
+    under the warehouse and registers it as the checkpoint folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_coachlytics_work"
     spark.sparkContext.setCheckpointDir(configured)

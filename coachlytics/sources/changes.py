@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coachlytics.functions.expressions import parse_json
 from coachlytics.schemas import CHANGE_FIELDS, SPARK_TYPE_OF_JSON
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -45,7 +46,7 @@ def parse_changes(change_requests: DataFrame) -> DataFrame:
     """
     rows = change_requests.dropDuplicates(["seq"])
     parsed = rows.select("seq", "actor_id", "changed_at", "kind", "body",
-                         F.try_parse_json("body").alias("_v"))
+                         parse_json(F.col("body")).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
     subs = {name: F.variant_get("_v", f"$.{name}", "variant") for name in CHANGE_FIELDS}
     cols = [F.col(c) for c in ("seq", "actor_id", "changed_at", "kind", "body")]

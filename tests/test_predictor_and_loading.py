@@ -16,7 +16,6 @@ def test_predictor_beats_mean_baseline(spark):
     assert fit.holdout_mae <= 0.8 * fit.baseline_mae
     preds = fit.predictions
     ungraded = (t.responses.where(F.col("grade_score").isNull())
-                .join(t.challenges.select(F.col("id").alias("challenge_id")), "challenge_id")
                 .select("id").distinct().count())
     assert preds.count() == ungraded == preds.select("response_id").distinct().count()
     bounds = preds.agg(F.min("predicted_score"), F.max("predicted_score")).first()
