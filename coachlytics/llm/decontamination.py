@@ -108,7 +108,6 @@ def _windows_at_hits(lengths: list[int]):
     return run
 
 
-@F.arrow_udf(LongType())
 def _count_words(texts: pa.Array) -> pa.Array:
     rows = pa.RecordBatch.from_arrays([texts], names=["text"])
     return textscan.count_words(rows, WORD_BYTES, lower=True)
@@ -166,7 +165,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
              .join(windows.select("window", "item_id"), "window")
              .groupBy("doc_id", "text_key__")
              .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    return (attach(attach(rest.withColumn("n_words", _count_words("text")), by_row), items)
+    return (attach(attach(rest.withColumn("n_words", F.arrow_udf(_count_words, LongType())("text")), by_row), items)
             .drop("text_key__")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))))

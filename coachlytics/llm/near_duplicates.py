@@ -83,7 +83,6 @@ def _full_sets(width: int):
     return run
 
 
-@F.arrow_udf(LongType())
 def _common(a: pa.Array, b: pa.Array) -> pa.Array:
     """Members that two ascending sets share."""
     return pa.array([len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(),
@@ -124,7 +123,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
         _full_sets(width), f"doc_id {id_type}, members array<bigint>"), "shingle_sets")
     both = (likely.join(full.select(F.col("doc_id").alias("a"), F.col("members").alias("of_a")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("members").alias("of_b")), "b")
-            .withColumn("common", _common("of_a", "of_b")))
+            .withColumn("common", F.arrow_udf(_common, LongType())("of_a", "of_b")))
     return store(both.where(100 * F.col("common")
                             >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
                  .select("a", "b").distinct(), "near_links")

@@ -87,7 +87,9 @@ def _window_suffixes(width: int):
 
 def _settle(table: dict, begins: list) -> dict:
     """Regions with an earlier equal one (``copy``), and first ones that others may overlap."""
-    copy = ~begins[1]
+    head = np.flatnonzero(begins[1])[np.cumsum(begins[1]) - 1]
+    # A row given twice is no copy of itself.
+    copy = ((table["doc_id"] != table["doc_id"][head]) | (table["start"] != table["start"][head]))
     kinds = np.add.reduceat(begins[1].astype(np.int64), np.flatnonzero(begins[0]))
     several = np.repeat(kinds > 1, np.diff(np.append(np.flatnonzero(begins[0]), len(copy))))
     keep = copy | several | repeats.at_edge(begins[0])

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
@@ -244,7 +245,9 @@ def count_words(rows: pa.RecordBatch, inside: np.ndarray = SPACE_SEPARATED,
     return pa.array(np.concatenate(counts))
 
 
-@arrow_udf(LongType())
-def word_count(texts: pa.Array) -> pa.Array:
+def word_count(text: Column) -> Column:
     """Number of runs of anything but ASCII white space; 0 for null."""
-    return count_words(pa.RecordBatch.from_arrays([texts], names=["text"]))
+    def count(texts: pa.Array) -> pa.Array:
+        return count_words(pa.RecordBatch.from_arrays([texts], names=["text"]))
+    # Made per call: a used UDF holds a handle to the JVM and can't travel with this module.
+    return arrow_udf(count, LongType())(text)
