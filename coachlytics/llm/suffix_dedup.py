@@ -21,7 +21,8 @@ from coachlytics.llm import repeats, textscan
 from coachlytics.llm.textscan import Chunk
 from coachlytics.llm.work import schema_text, store, without
 
-_GRAM = 24
+# Longer k-grams are more rows at first, but fewer of them repeat by chance in common phrases.
+_GRAM = 56
 
 
 def _regions(chunk: Chunk, width: int):
