@@ -500,7 +500,7 @@ def rubric_backfill(spark: SparkSession, base_dir: str, model=models.rubric_draf
                                         _out(spark, out_dir, "rubric_backfill"), parallelism)
 
 
-def replay_change_log(spark: SparkSession, base_dir: str, chunk_seqs: int | None = None,
+def replay_change_log(spark: SparkSession, base_dir: str, chunk_seqs: int = replay.CHUNK_SEQS,
                       allow_role: bool = True, out_dir: str | None = None) -> DataFrame:
     """Replays the change log in seq order; writes final snapshots and statuses under ``out_dir``."""
     t = _tables(spark, base_dir)

@@ -19,9 +19,10 @@ on the driver would not scale, so the replay is computed in bulk:
 * With admin rights known, challenge and pod existence follow from the
   first qualifying delete per challenge and the inserts before each seq.
 
-The log can be replayed in chunks of seq ranges; each chunk starts from
-the snapshots the previous chunk wrote, and a restart resumes after the
-last chunk whose outputs are complete.
+The log is replayed in chunks of seq ranges; each chunk starts from the
+snapshots the previous chunk wrote, and a restart resumes after the last seq
+that was applied. New rows are numbered from the highest ids before the whole
+log, which are stored with the snapshots, so ids don't depend on the chunks.
 """
 
 from __future__ import annotations
@@ -47,6 +48,33 @@ INITIAL = -(1 << 62)
 
 OUTPUT_TABLES = ("profiles", "challenges", "pods", "responses")
 
+# Seqs per chunk: what a stop can cost, against rewriting the snapshots once more.
+CHUNK_SEQS = 1_000_000
+
+
+def id_bases(t: Tables) -> dict[str, int]:
+    """The highest id per table; a row that the request ``seq`` adds gets this plus ``seq``."""
+    return {name: getattr(t, name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+            for name in ("challenges", "pods", "responses")}
+
+
+def store_state(spark: SparkSession, attempt: str, statuses: DataFrame,
+                tables: dict[str, DataFrame], bases: dict[str, int]) -> None:
+    """Write what a replay returned, and the id bases it used, as a finished attempt."""
+    statuses.write.parquet(f"{attempt}/statuses")
+    for name in OUTPUT_TABLES:
+        tables[name].write.parquet(f"{attempt}/{name}")
+    spark.createDataFrame(list(bases.items()), "name string, base long").write.parquet(
+        f"{attempt}/id_bases")
+    mark_finished(spark, attempt)
+
+
+def stored_state(spark: SparkSession, t: Tables, attempt: str) -> tuple[Tables, dict[str, int]]:
+    """``t`` with the tables that a finished attempt left, and its id bases."""
+    bases = {r["name"]: r["base"] for r in spark.read.parquet(f"{attempt}/id_bases").collect()}
+    return t.replace(**{name: spark.read.parquet(f"{attempt}/{name}")
+                        for name in OUTPUT_TABLES}), bases
+
 
 def _kind(recs: DataFrame, kind: str) -> DataFrame:
     return recs.where(F.col("kind") == kind)
@@ -103,9 +131,13 @@ def _admin_flags(recs: DataFrame, role_events: DataFrame, width: int) -> DataFra
                                            F.lit(False)).alias("admin"))
 
 
-def replay_changes(t: Tables, allow_role: bool = True, width: int = DEFAULT_WIDTH
-                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Replays ``t.change_requests`` on the other tables; returns (statuses, final tables)."""
+def replay_changes(t: Tables, allow_role: bool = True, width: int = DEFAULT_WIDTH,
+                   bases: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Replays ``t.change_requests`` on the other tables; returns (statuses, final tables).
+
+    Pass the ``bases`` of the first part when ``t`` is the state that an earlier
+    part of the same log left.
+    """
     recs = cut_lineage(parse_changes(t.change_requests))
     prov_status, created = _provisioning(recs, t)
     created = cut_lineage(created)
@@ -151,20 +183,19 @@ def replay_changes(t: Tables, allow_role: bool = True, width: int = DEFAULT_WIDT
     recs = recs.join(admin, "seq", "left").withColumn(
         "admin", F.coalesce(F.col("admin"), F.lit(False)))
     recs = cut_lineage(recs)
-    return _outcomes(recs, t, prov_status, created, allow_role)
+    return _outcomes(recs, t, prov_status, created, allow_role, bases or id_bases(t))
 
 
 def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataFrame,
-              allow_role: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+              allow_role: bool, bases: dict[str, int]) -> tuple[DataFrame, dict[str, DataFrame]]:
     valid, admin = F.col("valid"), F.col("admin")
     same_team = F.coalesce(F.col("target_team") == F.col("actor_team"), F.lit(False))
 
     # Challenges: inserts, then the first qualifying delete per challenge.
     ins_c = _kind(recs, "insert_challenges").withColumn(
         "status", F.when(~valid, "malformed").when(~admin, "unauthorized").otherwise("ok"))
-    base_c = t.challenges.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_c = ins_c.where(F.col("status") == "ok").select(
-        (base_c + F.col("seq")).alias("id"), F.col("actor_team").alias("team_id"),
+        (F.lit(bases["challenges"]) + F.col("seq")).alias("id"), F.col("actor_team").alias("team_id"),
         "challenge_question", "ideal_response", "grading_criteria", "challenge_date",
         F.col("changed_at").alias("created_at"), F.col("seq").alias("created_seq"))
     all_c = (t.challenges.select(*[f.name for f in CHALLENGES.fields],
@@ -197,9 +228,8 @@ def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataF
     # Pods: inserts, renames of pods existing before the request.
     ins_p = _kind(recs, "insert_pods").withColumn(
         "status", F.when(~valid, "malformed").when(~admin, "unauthorized").otherwise("ok"))
-    base_p = t.pods.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_p = ins_p.where(F.col("status") == "ok").select(
-        (base_p + F.col("seq")).alias("id"), F.col("pod_name").alias("name"),
+        (F.lit(bases["pods"]) + F.col("seq")).alias("id"), F.col("pod_name").alias("name"),
         F.col("actor_team").alias("team_id"), F.col("seq").alias("created_seq"))
     all_p = t.pods.select("id", "name", "team_id", F.lit(INITIAL).alias("created_seq")).unionByName(new_p)
     p_keys = all_p.select(F.col("id").alias("_pid"), F.col("team_id").alias("_pteam"),
@@ -250,9 +280,8 @@ def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataF
     sub = sub.withColumn("status", F.when(~valid | F.col("challenge_id").isNull(), "malformed")
                          .when(F.col("actor_id").isNull() | ~F.col("actor_known"), "unauthorized")
                          .when(pair_there, "ok").otherwise("no_match"))
-    base_r = t.responses.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_r = init.where(F.col("status") == "ok").select(
-        (base_r + F.col("seq")).alias("id"), "challenge_id", F.col("actor_id").alias("user_id"),
+        (F.lit(bases["responses"]) + F.col("seq")).alias("id"), "challenge_id", F.col("actor_id").alias("user_id"),
         "response_text", F.lit(None).cast("double").alias("grade_score"),
         F.lit(None).cast("string").alias("grade_critique"),
         F.col("changed_at").alias("started_at"), F.col("changed_at").alias("created_at"))
@@ -359,38 +388,35 @@ def _final_responses(responses: DataFrame, new_r: DataFrame, sub: DataFrame) ->
         if n in fields else table[n] for n in names])
 
 
-def replay_change_log(spark: SparkSession, t: Tables, out_dir: str, chunk_seqs: int | None = None,
+def replay_change_log(spark: SparkSession, t: Tables, out_dir: str, chunk_seqs: int = CHUNK_SEQS,
                       allow_role: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Replays the whole log, optionally in chunks of ``chunk_seqs`` seqs, and writes the results.
+    """Replays the whole log in chunks of ``chunk_seqs`` seqs and writes the results.
 
-    Each chunk writes ``statuses`` and the four tables into an attempt
-    folder under ``chunk=<k>`` and marks it finished; on a restart a
-    finished chunk is reused (its tables are the next chunk's input) and an
-    unfinished one is computed again in a new attempt folder. Returns
-    ``(seq, kind, status)`` for every distinct seq.
+    Each chunk writes ``statuses`` and the four tables into an attempt folder
+    under ``chunk=<k>`` and marks it finished. A run over a folder that holds
+    finished chunks goes on after their last seq, with requests that came since
+    included; an unfinished chunk is computed again in a new attempt folder.
+    Returns ``(seq, kind, status)`` for every distinct seq.
     """
-    log = t.change_requests
-    bounds = log.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is None:
+    log = rest = t.change_requests
+    done: list[str] = []
+    while attempt := finished_attempt(spark, f"{out_dir}/chunk={len(done)}"):
+        done.append(attempt)
+    if done:
+        state, bases = stored_state(spark, t, done[-1])
+        applied = spark.read.parquet(f"{done[-1]}/statuses").agg(F.max("seq")).first()[0]
+        rest = log.where(F.col("seq") > applied)
+    else:
+        state, bases = t, id_bases(t)
+    while (first := rest.agg(F.min("seq")).first()[0]) is not None:
+        part = rest.where(F.col("seq") < first + chunk_seqs)
+        statuses, tables = replay_changes(state.replace(change_requests=part), allow_role, width,
+                                          bases)
+        attempt = new_attempt(f"{out_dir}/chunk={len(done)}")
+        store_state(spark, attempt, statuses, tables, bases)
+        done.append(attempt)
+        state, _ = stored_state(spark, t, attempt)
+        rest = log.where(F.col("seq") >= first + chunk_seqs)
+    if not done:
         return spark.createDataFrame([], "seq long, kind string, status string")
-    lo, hi = int(bounds[0]), int(bounds[1])
-    step = chunk_seqs or (hi - lo + 1)
-    state = t
-    chunk = 0
-    done_paths = []
-    for start in range(lo, hi + 1, step):
-        folder = f"{out_dir}/chunk={chunk}"
-        attempt = finished_attempt(spark, folder)
-        if attempt is None:
-            attempt = new_attempt(folder)
-            part = log.where((F.col("seq") >= start) & (F.col("seq") < start + step))
-            statuses, tables = replay_changes(state.replace(change_requests=part), allow_role, width)
-            statuses.write.parquet(f"{attempt}/statuses")
-            for name in OUTPUT_TABLES:
-                tables[name].write.parquet(f"{attempt}/{name}")
-            mark_finished(spark, attempt)
-        state = state.replace(**{name: spark.read.parquet(f"{attempt}/{name}")
-                                 for name in OUTPUT_TABLES})
-        done_paths.append(f"{attempt}/statuses")
-        chunk += 1
-    return spark.read.parquet(*done_paths)
+    return spark.read.parquet(*[f"{attempt}/statuses" for attempt in done])

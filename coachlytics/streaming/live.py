@@ -19,6 +19,7 @@ checkpointed to the shared folder) unless the session chose another one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from coachlytics.functions.params import as_date
 from coachlytics.operators.fanout import MEMBERS_PER_BUCKET, pair_within_team
 from coachlytics.operators.grading import Model, grade_responses
 from coachlytics.operators.participation import windowed_challenges
-from coachlytics.plans.replay import OUTPUT_TABLES, replay_changes
+from coachlytics.plans.grading_runs import stored_replies
+from coachlytics.plans.replay import id_bases, replay_changes, store_state, stored_state
 from coachlytics.schemas import POD_MEMBER
 from coachlytics.sources.attempts import (
     finished_attempt, finished_batches, mark_finished, new_attempt)
@@ -185,10 +187,10 @@ def live_grading(spark: SparkSession, stream: DataFrame, challenges: DataFrame,
                  out_dir: str, parallelism: int | None = None, trigger: dict | None = None):
     """Grades new ungraded responses as they arrive; never requests a response already graded.
 
-    Results are appended under ``grades/batch_id=<n>``. Before calling the
-    model, a batch drops the ids already present in any finished batch, and
-    a batch that already finished is skipped, so a restart never requests a
-    response already graded.
+    Results are appended under ``grades/batch_id=<n>``, next to the replies
+    they came from. The stream passes on each response id once; a batch that
+    finished is skipped after a restart, and one that was stopped half-way
+    takes up the replies it already has.
     """
     fresh = stream.where(F.col("grade_score").isNull()).dropDuplicates(["id"])
     grades_dir = f"{out_dir}/grades"
@@ -197,13 +199,10 @@ def live_grading(spark: SparkSession, stream: DataFrame, challenges: DataFrame,
         folder = f"{grades_dir}/batch_id={batch_id}"
         if finished_attempt(spark, folder):
             return
-        done = finished_outputs(spark, grades_dir, "grades")
-        todo = batch
-        if done:
-            graded = spark.read.parquet(*done)
-            todo = batch.join(graded.select(F.col("response_id").alias("id")), "id", "left_anti")
         attempt = new_attempt(folder)
-        grade_responses(todo, challenges, model, parallelism).write.parquet(f"{attempt}/grades")
+        grade_responses(batch, challenges, model, parallelism,
+                        ask=partial(stored_replies, f"{folder}/replies")
+                        ).write.parquet(f"{attempt}/grades")
         mark_finished(spark, attempt)
 
     return run_stream(fresh, out_dir, handle, "append", trigger)
@@ -226,15 +225,10 @@ def live_change_apply(spark: SparkSession, stream: DataFrame, t: Tables, out_dir
         if finished_attempt(spark, folder):
             return
         earlier = {b: a for b, a in finished_batches(spark, state_dir).items() if b < batch_id}
-        state = t
-        if earlier:
-            prev = earlier[max(earlier)]
-            state = t.replace(**{n: spark.read.parquet(f"{prev}/{n}") for n in OUTPUT_TABLES})
-        statuses, tables = replay_changes(state.replace(change_requests=batch), allow_role)
-        attempt = new_attempt(folder)
-        statuses.write.parquet(f"{attempt}/statuses")
-        for name in OUTPUT_TABLES:
-            tables[name].write.parquet(f"{attempt}/{name}")
-        mark_finished(spark, attempt)
+        state, bases = (stored_state(spark, t, earlier[max(earlier)]) if earlier
+                        else (t, id_bases(t)))
+        statuses, tables = replay_changes(state.replace(change_requests=batch), allow_role,
+                                          bases=bases)
+        store_state(spark, new_attempt(folder), statuses, tables, bases)
 
     return run_stream(fresh, out_dir, handle, "append", trigger)

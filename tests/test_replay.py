@@ -89,3 +89,38 @@ def test_grant_then_act(spark, out_dir):
     t = Tables(change_requests=changes, **frames)
     got = {r["seq"]: r["status"] for r in replay.replay_change_log(spark, t, out_dir).collect()}
     assert got == {1: "unauthorized", 2: "ok", 3: "ok", 4: "ok", 5: "ok", 6: "unauthorized"}
+
+
+def test_ids_do_not_depend_on_the_split(spark, out_dir):
+    """A log that edits and deletes its own new rows ends the same when it is split."""
+    from coachlytics.schemas import TABLES
+    from coachlytics.sources.tables import Tables
+    # Made-up rows for the test: one team with an admin and a single old challenge and pod.
+    rows = {
+        "teams": [(1, "acme.test")],
+        "pods": [(10, "red", 1)],
+        "auth_users": [("a", "a@acme.test")],
+        "profiles": [("a", "a@acme.test", "a", 1, 10, "TEAM_ADMIN", True)],
+        "challenges": [],
+        "responses": [],
+    }
+    log = [
+        (1, "insert_pods", '{"pod_name": "blue"}'),
+        (2, "insert_pods", '{"pod_name": "green"}'),
+        (3, "rename_pods", '{"pod_id": 11, "pod_name": "navy"}'),
+        (4, "rename_pods", '{"pod_id": 12, "pod_name": "lime"}'),
+        (5, "insert_pods", '{"pod_name": "grey"}'),
+        (900, "rename_pods", '{"pod_id": 15, "pod_name": "silver"}'),
+    ]
+    frames = {name: spark.createDataFrame(data, TABLES[name][0]) for name, data in rows.items()}
+    changes = spark.createDataFrame([(s, "a", None, k, b) for s, k, b in log],
+                                    TABLES["change_requests"][0])
+    t = Tables(change_requests=changes, **frames)
+    want = {(10, "red"), (11, "navy"), (12, "lime"), (15, "silver")}
+    # The second run goes on where the first, which had only a part of the log, ended.
+    first = t.replace(change_requests=changes.where("seq <= 2"))
+    replay.replay_change_log(spark, first, out_dir)
+    got = replay.replay_change_log(spark, t, out_dir).collect()
+    assert {r["seq"]: r["status"] for r in got} == {s: "ok" for s, _, _ in log}
+    pods = spark.read.parquet(f"{finished_attempt(spark, f'{out_dir}/chunk=1')}/pods")
+    assert {(r["id"], r["name"]) for r in pods.collect()} == want
