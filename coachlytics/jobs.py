@@ -22,7 +22,7 @@ from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import changes as change_source
 from coachlytics.sources.sinks import export_json, read_json, write_snapshot
-from coachlytics.sources.tables import load_tables, stream_table, table_path
+from coachlytics.sources.tables import Tables, load_tables, stream_table, table_path
 from coachlytics.streaming import live
 
 # Reporting instant used when a job is run without an explicit one.
@@ -35,11 +35,19 @@ DEFAULT_DAY = "2024-12-02"
 DEFAULT_MONTHS = ("2024-01-01", "2024-12-01")
 
 
-def _tables(spark: SparkSession, base_dir: str):
+def _tables(spark: SparkSession, base_dir: str) -> Tables:
     configure(spark)
     return load_tables(spark, base_dir)
 
 
+def _only(df: DataFrame, **keys) -> DataFrame:
+    """The rows of ``df`` with these column values; a key of None selects every row."""
+    for name, value in keys.items():
+        if value is not None:
+            df = df.where(F.col(name) == F.lit(value))
+    return df
+
+
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir or new_work_dir(spark, purpose)
 
@@ -135,10 +143,10 @@ def resolve_callers(spark: SparkSession, base_dir: str) -> DataFrame:
     return directory.resolve_callers(t.auth_users, t.profiles)
 
 
-def lookup_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole profile for every identity id, nulls where there is none."""
+def lookup_profiles(spark: SparkSession, base_dir: str, user_id=None) -> DataFrame:
+    """The whole profile for every identity id, or one, nulls where there is none."""
     t = _tables(spark, base_dir)
-    return directory.lookup_profiles(t.auth_users, t.profiles)
+    return directory.lookup_profiles(_only(t.auth_users, id=user_id), _only(t.profiles, id=user_id))
 
 
 def team_pods(spark: SparkSession, base_dir: str, team_id=None) -> DataFrame:
@@ -192,63 +200,74 @@ def latest_challenge(spark: SparkSession, base_dir: str, team_id=None) -> DataFr
     return catalog.latest_challenge(t.challenges, team_id)
 
 
-def lookup_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One canonical response (lowest id) per challenge and member."""
+def lookup_responses(spark: SparkSession, base_dir: str, challenge_id=None,
+                     user_id=None) -> DataFrame:
+    """One canonical response (lowest id) per challenge and member, of all or the given ones."""
     t = _tables(spark, base_dir)
-    return catalog.lookup_responses(t.responses)
+    return catalog.lookup_responses(_only(t.responses, challenge_id=challenge_id, user_id=user_id))
 
 
-def challenge_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+def challenge_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, user_id=None,
                       out_dir: str | None = None) -> DataFrame:
-    """Every member's challenge history; written as JSON lines partitioned by team."""
+    """Every member's (or one member's) challenge history; written as JSON lines by team."""
     t = _tables(spark, base_dir)
-    result = catalog.challenge_history(t.profiles, t.challenges, t.responses, as_of,
+    result = catalog.challenge_history(_only(t.profiles, id=user_id), t.challenges,
+                                       _only(t.responses, user_id=user_id), as_of,
                                        with_team=True, ordered=False)
-    # Each task holds whole users (hash of team and user, so a large team
-    # spreads over many tasks) and writes them sorted, one file per team.
-    laid_out = (result.repartition("team_id", "user_id")
-                .sortWithinPartitions("team_id", "user_id", F.desc("challenge_date")))
-    path = export_json(laid_out, f"{_out(spark, out_dir, 'challenge_history')}/json",
+    # One file per part of a team: a small team gets a single file, whole members stay together.
+    laid_out = (result.repartition("team_id", "team_part")
+                .sortWithinPartitions("team_id", "team_part", "user_id", F.desc("challenge_date")))
+    path = export_json(laid_out.drop("team_part"), f"{_out(spark, out_dir, 'challenge_history')}/json",
                        partition_by=["team_id"])
-    back = read_json(spark, result.schema, path)
+    back = read_json(spark, result.drop("team_part").schema, path)
     return back.drop("team_id").orderBy("user_id", F.desc("challenge_date"))
 
 
 # --- scopes -------------------------------------------------------------------------------
 
-def pod_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every challenge and pod of its team, the responses by that pod's profiles."""
+def _of_challenge(t: Tables, challenge_id) -> tuple[DataFrame, DataFrame]:
+    """Challenges and responses, of one challenge if it is given."""
+    return (_only(t.challenges, id=challenge_id), _only(t.responses, challenge_id=challenge_id))
+
+
+def pod_responses(spark: SparkSession, base_dir: str, challenge_id=None) -> DataFrame:
+    """For every challenge, or one, and pod of its team, the responses by that pod's profiles."""
     t = _tables(spark, base_dir)
-    return scopes.pod_responses(t.challenges, t.pods, t.profiles, t.responses)
+    challenges, responses = _of_challenge(t, challenge_id)
+    return scopes.pod_responses(challenges, t.pods, t.profiles, responses)
 
 
-def team_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every challenge, the responses by its team's pod members."""
+def team_responses(spark: SparkSession, base_dir: str, challenge_id=None) -> DataFrame:
+    """For every challenge, or one, the responses by its team's pod members."""
     t = _tables(spark, base_dir)
-    return scopes.team_responses(t.challenges, t.profiles, t.responses)
+    challenges, responses = _of_challenge(t, challenge_id)
+    return scopes.team_responses(challenges, t.profiles, responses)
 
 
-def pod_nonresponders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every challenge and pod of its team, the pod's profiles without a response."""
+def pod_nonresponders(spark: SparkSession, base_dir: str, challenge_id=None) -> DataFrame:
+    """For every challenge, or one, and pod of its team, the pod's profiles without a response."""
     t = _tables(spark, base_dir)
-    return scopes.pod_nonresponders(t.challenges, t.pods, t.profiles, t.responses)
+    challenges, responses = _of_challenge(t, challenge_id)
+    return scopes.pod_nonresponders(challenges, t.pods, t.profiles, responses)
 
 
-def team_nonresponders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every challenge, its team's pod members without a response."""
+def team_nonresponders(spark: SparkSession, base_dir: str, challenge_id=None) -> DataFrame:
+    """For every challenge, or one, its team's pod members without a response."""
     t = _tables(spark, base_dir)
-    return scopes.team_nonresponders(t.challenges, t.profiles, t.responses)
+    challenges, responses = _of_challenge(t, challenge_id)
+    return scopes.team_nonresponders(challenges, t.profiles, responses)
 
 
 def nonresponder_digest(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
                         out_dir: str | None = None) -> DataFrame:
     """The day's reminder list; written as one JSON lines folder per team."""
     t = _tables(spark, base_dir)
-    result = scopes.nonresponder_digest(t.challenges, t.profiles, t.responses, day)
-    path = export_json(result.withColumn("team", F.col("team_id")),
+    laid_out = (scopes.nonresponder_digest(t.challenges, t.profiles, t.responses, day, with_part=True)
+                .repartition("team_id", "team_part").drop("team_part"))
+    path = export_json(laid_out.withColumn("team", F.col("team_id")),
                        f"{_out(spark, out_dir, 'nonresponder_digest')}/json",
                        partition_by=["team"])
-    return read_json(spark, result.schema, path).select(*result.columns)
+    return read_json(spark, laid_out.schema, path).select(*laid_out.columns)
 
 
 # --- audits and sketches ------------------------------------------------------------------

@@ -161,12 +161,18 @@ def delete_challenges(change_requests: DataFrame, profiles: DataFrame,
 
 # --- responses --------------------------------------------------------------------------
 
+def _answered_among(recs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requested (challenge, member) pairs that have a response, as ``_c`` and ``_u``."""
+    asked = recs.select(F.col("challenge_id").alias("_c"), F.col("actor_id").alias("_u")).distinct()
+    stored = responses.select(F.col("challenge_id").alias("_c"), F.col("user_id").alias("_u"))
+    return stored.join(asked, ["_c", "_u"], "left_semi").distinct()
+
+
 def init_responses(change_requests: DataFrame, auth_users: DataFrame,
                    responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Opens an ungraded draft per request unless the pair already has one. Returns (new rows, statuses)."""
     recs = is_identity(records_of(change_requests, "init_responses"), auth_users)
-    existing = (responses.select(F.col("challenge_id").alias("_c"), F.col("user_id").alias("_u"))
-                .distinct())
+    existing = _answered_among(recs, responses)
     recs = recs.join(existing, (recs["challenge_id"] == existing["_c"])
                      & (recs["actor_id"] == existing["_u"]), "left")
     pre = (F.when(~F.col("valid") | F.col("challenge_id").isNull(), "malformed")
@@ -192,8 +198,7 @@ def submit_responses(change_requests: DataFrame, auth_users: DataFrame,
                      responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stores answers, scores and critiques on every row of the pair. Returns (new table, statuses)."""
     recs = is_identity(records_of(change_requests, "submit_responses"), auth_users)
-    pairs = (responses.select(F.col("challenge_id").alias("_c"), F.col("user_id").alias("_u"))
-             .distinct())
+    pairs = _answered_among(recs, responses)
     recs = recs.join(pairs, (recs["challenge_id"] == pairs["_c"])
                      & (recs["actor_id"] == pairs["_u"]), "left")
     recs = recs.withColumn("status", F.when(~F.col("valid") | F.col("challenge_id").isNull(),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlytics.functions.params import as_date
-from coachlytics.operators.fanout import MEMBERS_PER_BUCKET, pair_within_team
+from coachlytics.operators.fanout import PAIRS_PER_PART, pair_within_team
 from coachlytics.schemas import POD_MEMBER
 
 _RESPONSE_VALUES = ("response_text", "grade_score", "grade_critique", "created_at")
@@ -60,36 +60,40 @@ def team_responses(challenges: DataFrame, profiles: DataFrame, responses: DataFr
 
 
 def pod_nonresponders(challenges: DataFrame, pods: DataFrame, profiles: DataFrame,
-                      responses: DataFrame, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
+                      responses: DataFrame, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """For every challenge and pod of its team, the pod's profiles with no response to it."""
     people = _pod_profiles(profiles, pods)
-    pairs = pair_within_team(people, _challenges(challenges), "user_id", members_per_bucket)
+    pairs = pair_within_team(people, _challenges(challenges), "user_id", pairs_per_part)
     missing = pairs.join(_answered_pairs(responses), ["challenge_id", "user_id"], "left_anti")
     return missing.select("challenge_id", "team_id", "pod_id", "user_id", "email", "name", "role")
 
 
 def team_nonresponders(challenges: DataFrame, profiles: DataFrame, responses: DataFrame,
-                       members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
+                       pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """For every challenge, its team's pod members who have not responded at all."""
     members = profiles.where(F.col("role") == POD_MEMBER).select(
         F.col("id").alias("user_id"), "team_id", "email", "name", "pod_id")
-    pairs = pair_within_team(members, _challenges(challenges), "user_id", members_per_bucket)
+    pairs = pair_within_team(members, _challenges(challenges), "user_id", pairs_per_part)
     missing = pairs.join(_answered_pairs(responses), ["challenge_id", "user_id"], "left_anti")
     return missing.select("challenge_id", "team_id", "user_id", "email", "name", "pod_id")
 
 
 def nonresponder_digest(challenges: DataFrame, profiles: DataFrame, responses: DataFrame,
-                        day, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
-    """The day's reminder list: per challenge dated ``day``, pod members who have not answered."""
+                        day, pairs_per_part: int = PAIRS_PER_PART,
+                        with_part: bool = False) -> DataFrame:
+    """The day's reminder list: per challenge dated ``day``, pod members who have not answered.
+
+    ``with_part`` adds ``team_part``, for writing the list by team.
+    """
     todays = challenges.where(F.col("challenge_date") == F.lit(as_date(day))).select(
         F.col("id").alias("challenge_id"), "team_id", "challenge_question")
     members = profiles.where(F.col("role") == POD_MEMBER).select(
         F.col("id").alias("user_id"), "team_id", "email", "name")
-    pairs = pair_within_team(members, todays, "user_id", members_per_bucket)
+    pairs = pair_within_team(members, todays, "user_id", pairs_per_part, keep_part=with_part)
     answered = responses.join(todays.select("challenge_id"), "challenge_id", "left_semi")
     missing = pairs.join(_answered_pairs(answered), ["challenge_id", "user_id"], "left_anti")
     return missing.select("team_id", "challenge_id", "challenge_question", "user_id", "email",
-                          "name")
+                          "name", *(["team_part"] if with_part else []))
 
 
 # DuckDB reference SQL over the raw tables; @DAY@ is the digest's day.

@@ -7,7 +7,7 @@ on a mismatch. ``Tables`` is the lazy bundle every operator takes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,31 +105,29 @@ def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict,
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six application tables plus the change log, as lazy DataFrames."""
+    """The application tables and the change log, each opened when it is first used.
 
-    teams: DataFrame
-    pods: DataFrame
-    auth_users: DataFrame
-    profiles: DataFrame
-    challenges: DataFrame
-    responses: DataFrame
-    change_requests: DataFrame | None = None
+    A job over one table needs only that table's file, and lists no others.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame] | None = None, **tables: DataFrame) -> None:
+        self._read = read
+        self._open = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._open:
+            if self._read is None:
+                raise AttributeError(f"no table {name} was given")
+            self._open[name] = self._read(name)
+        return self._open[name]
 
     def replace(self, **changes: DataFrame) -> "Tables":
-        values = {name: getattr(self, name) for name in self.__dataclass_fields__}
-        values.update(changes)
-        return Tables(**values)
-
-
-def load_tables(spark: SparkSession, base_dir: str, with_changes: bool = True) -> Tables:
-    """Read every table of the service from ``base_dir``."""
-    def read(name: str) -> DataFrame:
-        return read_table(spark, base_dir, name)
-    return Tables(
-        teams=read("teams"), pods=read("pods"), auth_users=read("auth_users"),
-        profiles=read("profiles"), challenges=read("challenges"),
-        responses=read("responses"),
-        change_requests=read("change_requests") if with_changes else None,
-    )
+        return Tables(self._read, **{**self._open, **changes})
+
+
+def load_tables(spark: SparkSession, base_dir: str) -> Tables:
+    """The service's tables under ``base_dir``."""
+    return Tables(lambda name: read_table(spark, base_dir, name))

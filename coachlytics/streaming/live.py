@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from coachlytics.functions.expressions import exact_percent
 from coachlytics.functions.params import as_date
-from coachlytics.operators.fanout import MEMBERS_PER_BUCKET, pair_within_team
+from coachlytics.operators.fanout import PAIRS_PER_PART, pair_within_team
 from coachlytics.operators.grading import Model, grade_responses
 from coachlytics.operators.participation import windowed_challenges
 from coachlytics.plans.grading_runs import stored_replies
@@ -162,14 +162,14 @@ def live_user_leaderboard(spark: SparkSession, stream: DataFrame, profiles: Data
 
 
 def live_nonresponders(spark: SparkSession, stream: DataFrame, profiles: DataFrame,
-                       challenges: DataFrame, day, out_dir: str, members_per_bucket: int = MEMBERS_PER_BUCKET,
+                       challenges: DataFrame, day, out_dir: str, pairs_per_part: int = PAIRS_PER_PART,
                        trigger: dict | None = None):
     """Keeps the day's reminder list current: members leave it once any response of theirs arrives."""
     todays = challenges.where(F.col("challenge_date") == F.lit(as_date(day))).select(
         F.col("id").alias("challenge_id"), "team_id", "challenge_question")
     members = profiles.where(F.col("role") == POD_MEMBER).select(
         F.col("id").alias("user_id"), "team_id", "email", "name")
-    population = pair_within_team(members, todays, "user_id", members_per_bucket)
+    population = pair_within_team(members, todays, "user_id", pairs_per_part)
     answered = (stream.select("challenge_id", "user_id")
                 .join(todays.select("challenge_id"), "challenge_id")
                 .groupBy("challenge_id", "user_id").count())

@@ -149,11 +149,11 @@ def test_change_parser_matches_json_module(spark, body):
                 assert got == want
 
 
-def test_salted_pairing_equals_plain_join(spark):
-    """Small buckets force many salts per team; the pairs must not change."""
+def test_split_pairing_equals_plain_join(spark):
+    """Small parts split most teams; the pairs must not change."""
     t = load_tables(spark, data_dir("odd"))
     plain = sorted(map(tuple, scopes.team_nonresponders(
-        t.challenges, t.profiles, t.responses, members_per_bucket=10**9).collect()), key=str)
+        t.challenges, t.profiles, t.responses, pairs_per_part=10**9).collect()), key=str)
     salted = sorted(map(tuple, scopes.team_nonresponders(
-        t.challenges, t.profiles, t.responses, members_per_bucket=7).collect()), key=str)
+        t.challenges, t.profiles, t.responses, pairs_per_part=7).collect()), key=str)
     assert plain == salted and plain
