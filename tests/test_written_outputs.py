@@ -96,3 +96,34 @@ def test_jobs_of_one_challenge(spark, tiny, name):
 def test_a_job_opens_only_its_own_tables(spark, tiny, out_dir):
     shutil.copy(f"{tiny}/pods.parquet", f"{out_dir}/pods.parquet")
     assert jobs.team_pods(spark, out_dir).count() == jobs.team_pods(spark, tiny).count() > 0
+
+
+def test_rubric_backfill_fills_missing_rubrics_only(spark, odd, out_dir):
+    before = {r.id: r.grading_criteria for r in load_tables(spark, odd).challenges.collect()}
+    drafts = {r.challenge_id: r for r in jobs.rubric_backfill(spark, odd, out_dir=out_dir).collect()}
+    missing = {key for key, text in before.items() if not (text or "").strip()}
+    assert set(drafts) == missing and missing
+    path = next(Path(out_dir).glob("**/challenges"))
+    for row in spark.read.parquet(str(path)).collect():
+        draft = drafts.get(row.id)
+        filled = draft is not None and draft.status == "ok"
+        assert row.grading_criteria == (draft.grading_criteria if filled else before[row.id])
+
+
+def test_grade_agreement_follows_from_both_grades(spark, odd):
+    whole = {r.response_id: r for r in jobs.grade_responses(spark, odd).collect()}
+    parts: dict = {}
+    for row in jobs.grade_criteria(spark, odd).collect():
+        parts.setdefault(row.response_id, []).append(row)
+    want = {key for key, rows in parts.items() if all(r.status == "ok" for r in rows)
+            and key in whole and whole[key].status == "ok"}
+    got = {r.response_id: r for r in jobs.grade_agreement(spark, odd).collect()}
+    assert set(got) == want and want
+    for key, row in got.items():
+        total, most = sum(r.score for r in parts[key]), sum(r.points for r in parts[key])
+        assert row.whole_score == whole[key].score
+        assert row.criteria_score == pytest.approx(total)
+        if most:
+            assert row.difference == pytest.approx(whole[key].score - 10 * total / most)
+        else:
+            assert row.difference is None
