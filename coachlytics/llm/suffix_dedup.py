@@ -81,7 +81,7 @@ def _window_suffixes(width: int):
             owner, ids = _owners(chunk, starts)
             middle = starts + width // 2
             yield repeats.rows(hasher.spans(starts, middle),
-                               hasher.spans(middle, starts + width) >> np.uint64(32), ids,
+                               hasher.spans(middle, starts + width), ids,
                                starts - chunk.offsets[owner], np.zeros(len(starts)))
     return run
 

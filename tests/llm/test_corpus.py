@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from coachlytics.llm import (
     decontamination, html_text, language, line_dedup, mixing, near_duplicates, passage_dedup,
-    quality, suffix_dedup, token_counts)
+    quality, suffix_dedup, textscan, token_counts)
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies int"
 
@@ -75,6 +76,24 @@ def test_strings_that_start_earlier_go(docs, texts):
         assert got[i] == (bytes(c for k, c in enumerate(data) if k not in gone), len(gone))
 
 
+def test_different_endings_of_a_shared_passage_stay(spark):
+    # Random letters, made up for the test: endings whose hashes agree in half of their bits.
+    draw = np.random.default_rng(4)
+    passage = draw.integers(97, 123, 80, dtype=np.uint8)
+    ends = draw.integers(97, 123, (400_000, 20), dtype=np.uint8)
+    halves = np.hstack([np.tile(passage[50:], (len(ends), 1)), ends])
+    starts = np.arange(0, 50 * 10_000, 50)
+    high = np.concatenate([textscan.SpanHasher(part.ravel()).spans(starts, starts + 50)
+                           for part in np.split(halves, 40)]) >> np.uint64(32)
+    _, group, sizes = np.unique(high, return_inverse=True, return_counts=True)
+    alike = ends[sizes[group] > 1]
+    assert len(alike) >= 10
+    rows = [(i, (passage.tobytes() + end.tobytes()).decode()) for i, end in enumerate(alike)]
+    got = by_id(suffix_dedup.dedup_strings(spark.createDataFrame(rows, "doc_id long, text string")),
+                "kept", "n_removed")
+    assert got == {i: (text.encode(), 0) for i, text in rows}
+
+
 def test_near_copies_form_groups(docs, texts):
     got = by_id(near_duplicates.find_near_duplicates(docs, shingle_words=2), "component_id")
     assert got[12] == got[13] == got[14] == (0,)
