@@ -10,6 +10,7 @@ their joined sketches estimate, and links are confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,12 @@ from coachlytics.llm.textscan import SPACE_SEPARATED, Chunk
 from coachlytics.llm.work import attach, store, with_row_key, without
 
 SKETCH = 48
-# Of the runs that two documents at the limit of 80 % retain, fewer than a quarter are
-# common to both less than once in ten million pairs (mean 32 of 47, deviation 4).
-_SURE_SHARE = 0.25
+# How often a pair just at the limit may be lost by what is left out before the comparison.
+_RARE = 1e-7
+# Two documents at the limit of 80 % share 30 of their 47 runs on average if one contains the
+# other, and more otherwise. They share 6 or fewer, as many as this share lets each leave out,
+# twice in a hundred million pairs.
+_SURE_SHARE = 0.15
 _EVERYTHING = (1 << 63) - 1
 
 
@@ -102,6 +106,16 @@ def _estimate() -> Column:
     return end, common / (below[0] + below[1] - common)
 
 
+def _least_estimate(limit: float) -> float:
+    """The estimate that two sets of similarity ``limit`` fall below less often than ``_RARE``."""
+    below = 0.0
+    for common in range(SKETCH):
+        below += math.comb(SKETCH, common) * limit**common * (1 - limit)**(SKETCH - common)
+        if below >= _RARE:
+            return common / SKETCH
+    return 1.0
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
                percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
@@ -109,12 +123,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
         return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                            F.col("sketch").alias(f"sketch_{name}"))
     end, estimate = _estimate()
-    # Five standard errors below the limit: a true link is practically never filtered.
-    limit = percent / 100
-    least = limit - 5 * (limit * (1 - limit) / SKETCH) ** 0.5
     likely = store(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-                   .withColumn("end__", end).where(estimate >= least)
+                   .withColumn("end__", end).where(estimate >= _least_estimate(percent / 100))
                    .select("a", "b", "n_a", "n_b"), "likely_pairs")
     wanted = store(likely.select(F.col("a").alias("doc_id"))
                    .union(likely.select("b")).distinct(), "likely_documents")

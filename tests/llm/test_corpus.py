@@ -101,6 +101,23 @@ def test_near_copies_form_groups(docs, texts):
     assert all(got[i] == (i,) for i in [*range(12), *blank])
 
 
+@pytest.mark.parametrize("early", [range(1, 40, 2), range(24)])
+def test_a_shortened_copy_meets_its_original(spark, early):
+    words = [f"w{i}" for i in range(200)]
+    data = np.frombuffer("".join(words).encode(), dtype=np.uint8)
+    ends = np.cumsum([len(w) for w in words])
+    starts = np.append(0, ends[:-1])
+    order = np.argsort(textscan.window_hashes(textscan.SpanHasher(data).spans(starts, ends), 1))
+    # A fifth of the words is missing, many of them among those that are compared first.
+    gone = {*order[list(early)], *order[160 + len(early):]}
+    short = [w for i, w in enumerate(words) if i not in gone]
+    assert len(short) == 160
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(short))],
+                                 "doc_id long, text string")
+    got = by_id(near_duplicates.find_near_duplicates(pair, shingle_words=1), "component_id")
+    assert got == {1: (1,), 2: (1,)}
+
+
 def test_benchmark_passages_are_found(spark, docs, texts):
     item = " ".join(texts[3].split()[20:35]).upper()
     bench = spark.createDataFrame([(1, item), (2, "x"), (3, None), (4, "")], "item_id int, text string")
