@@ -30,6 +30,7 @@ TRAINING_PAGES = 400
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*')*+/>"  # closed in its own tag: nothing inside
     r"|<(script|style|noscript|template|title|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",

@@ -176,6 +176,13 @@ def test_page_text_without_a_model_is_all_visible_text(spark):
     assert got == {1: "a & b\nc e", 2: ""}
 
 
+def test_page_text_goes_on_after_an_icon(spark):
+    page = ("<p>a <svg class='i/>' viewBox=\"0 0 1 1\" /> b<p>c<svg/>"
+            "<p>d<svg a='/'><text>x</text><path/></svg> e<p>f<svg/>g")
+    pages = spark.createDataFrame([(1, page)], "page_id int, html string")
+    assert html_text.extract_text(pages, None).first().text == "a b\nc\nd e\nfg"
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.where(F.lit(False))
     for run in (line_dedup.dedup_lines, passage_dedup.dedup_passages, suffix_dedup.dedup_strings,
