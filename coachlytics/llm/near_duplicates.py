@@ -4,24 +4,23 @@ One hash function orders all shingles, and a document's sketch is its
 smallest hashes. Two similar documents retain long common runs of them, so
 the inverted lists are kept per pair of neighbouring retained values: far
 shorter than lists of single values, where common phrases would gather
-everybody. Candidates from the lists are filtered by the similarity that
-their joined sketches estimate, and links are confirmed on the full sets.
+everybody. In each list everyone meets its head, and ``near_groups`` finds the
+pairs that this leaves open. Pairs are filtered by the similarity that their
+joined sketches estimate, and links are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from coachlytics.llm import textscan
-from coachlytics.llm.components import connected_components
-from coachlytics.llm.textscan import SPACE_SEPARATED, Chunk
+from coachlytics.llm.near_groups import set_names, shingle_sets, similar_groups
 from coachlytics.llm.work import attach, store, with_row_key, without
 
 SKETCH = 48
@@ -34,35 +33,10 @@ _SURE_SHARE = 0.15
 _EVERYTHING = (1 << 63) - 1
 
 
-def _shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes, ascending within each text, and where each text's begin."""
-    data = textscan.ascii_lower(chunk.data)
-    words = textscan.find_words(data, chunk.offsets, SPACE_SEPARATED)
-    hashes = textscan.SpanHasher(data).spans(words.starts, words.ends)
-    values, owners = [], []
-    for length in range(1, width + 1):
-        grams = textscan.window_hashes(hashes, length)
-        at = np.flatnonzero(textscan.windows_within(words, length))
-        if length < width:  # a text of fewer words is one shingle
-            at = at[words.counts[words.text_of[at]] == length]
-        values.append(grams[at] >> np.uint64(1))
-        owners.append(words.text_of[at])
-    value, owner = np.concatenate(values), np.concatenate(owners)
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
-    new = np.ones(len(value), dtype=bool)
-    new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    value, owner = value[new], owner[new]
-    return value.astype(np.int64), np.searchsorted(owner, np.arange(len(chunk) + 1))
-
-
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textscan.chunks(batches, "text"):
-            values, first = _shingle_sets(chunk, width)
-            # The sum of scrambled members names the set, whatever their order.
-            name = np.zeros(len(values) + 1, dtype=np.uint64)
-            np.cumsum(textscan.mix(values.astype(np.uint64) + np.uint64(1)), out=name[1:])
+            values, first = shingle_sets(chunk, width)
             count = np.diff(first)
             retained = np.minimum(count, SKETCH)
             at = np.repeat(first[:-1] - np.cumsum(retained) + retained, retained)
@@ -71,29 +45,11 @@ def _sketches(width: int):
                 pa.array(values[at + np.arange(retained.sum())]))
             yield pa.RecordBatch.from_arrays(
                 [chunk.rows.column(0), chunk.rows.column(1), pa.array(count),
-                 pa.array(textscan.as_long(name[first[1:]] - name[first[:-1]])), sketch],
+                 pa.array(set_names(values, first)), sketch],
                 names=["doc_id", "text_key__", "n_shingles", "set_name", "sketch"])
     return run
 
 
-def _full_sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in textscan.chunks(batches, "text"):
-            values, first = _shingle_sets(chunk, width)
-            yield pa.RecordBatch.from_arrays(
-                [chunk.rows.column(0),
-                 pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values))],
-                names=["doc_id", "members"])
-    return run
-
-
-def _common(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Members that two ascending sets share."""
-    return pa.array([len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(),
-                                        assume_unique=True)) for x, y in zip(a, b, strict=True)],
-                    pa.int64())
-
-
 def _estimate() -> Column:
     """Similarity of two sets from what both sketches retain below where the shorter one ends."""
     def reach(side: str) -> Column:
@@ -116,37 +72,29 @@ def _least_estimate(limit: float) -> float:
     return 1.0
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
-               percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _likely(sets: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter of pairs (a, b) by size and by the estimate from their sketches."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                            F.col("sketch").alias(f"sketch_{name}"))
-    end, estimate = _estimate()
-    likely = store(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-                   .withColumn("end__", end).where(estimate >= _least_estimate(percent / 100))
-                   .select("a", "b", "n_a", "n_b"), "likely_pairs")
-    wanted = store(likely.select(F.col("a").alias("doc_id"))
-                   .union(likely.select("b")).distinct(), "likely_documents")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    full = store(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        _full_sets(width), f"doc_id {id_type}, members array<bigint>"), "shingle_sets")
-    both = (likely.join(full.select(F.col("doc_id").alias("a"), F.col("members").alias("of_a")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("members").alias("of_b")), "b")
-            .withColumn("common", F.arrow_udf(_common, LongType())("of_a", "of_b")))
-    return store(both.where(100 * F.col("common")
-                            >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
-                 .select("a", "b").distinct(), "near_links")
+
+    def filtered(pairs: DataFrame) -> DataFrame:
+        end, estimate = _estimate()
+        return (pairs.join(side("a"), "a").join(side("b"), "b")
+                .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+                .withColumn("end__", end).where(estimate >= _least_estimate(percent / 100))
+                .select("a", "b"))
+    return filtered
 
 
 def _rare_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists (``run``, ``node``) in which every similar pair still meets.
+    """The inverted lists (``run``, ``node``, ``fame``) in which every similar pair still meets.
 
     Similar documents share many runs, so each can leave out its most common
     ones, as many as the pair is sure to share less one: the rarest shared run
     is never among them. That empties the lists of phrases that many unrelated
-    documents hold.
+    documents hold. ``fame`` adds up the sizes of a document's lists: in a group
+    of near copies it is highest for the text that the others depart from least.
     """
     runs = F.expr("transform(sequence(1, size(sketch) - 1), i -> xxhash64(sketch[i-1], sketch[i]))")
     lists = store(nodes.where("n_shingles > 1")
@@ -156,7 +104,8 @@ def _rare_lists(nodes: DataFrame, percent: int) -> DataFrame:
     by_size = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("run"))
     spare = F.floor(F.col("retained") * (_SURE_SHARE if percent >= 80 else 0)) - 1
     return store(lists.join(counts, "run").withColumn("place", F.row_number().over(by_size))
-                 .where(F.col("place") > spare).select("run", "node"), "rare_lists")
+                 .withColumn("fame", F.sum("count").over(Window.partitionBy("node")))
+                 .where(F.col("place") > spare).select("run", "node", "fame"), "rare_lists")
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5,
@@ -184,29 +133,11 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5,
         F.min("doc_id").alias("node"), F.min("sketch").alias("sketch")), "shingle_nodes")
 
     shared = _rare_lists(nodes, percent)
-    # First everyone meets the first document of each list: groups of near copies join here.
-    heads = store(shared.groupBy("run").agg(F.min("node").alias("a")), "list_heads")
-    shared = store(shared.join(heads, "run"), "shared_lists")
-    first = shared.where("a < node").select("a", F.col("node").alias("b")).distinct()
-    links = _confirmed(first, nodes, docs, shingle_words, percent)
-    groups = connected_components(links)
-
-    # Then whatever still meets in a list without being joined is compared as well.
-    labelled = store(shared.drop("a").join(groups, "node", "left")
-                     .withColumn("component", F.coalesce("component", "node")), "labelled_lists")
-    mixed = store(labelled.groupBy("run").agg(F.min("component").alias("low"),
-                                              F.max("component").alias("high"))
-                  .where("low < high").select("run"), "mixed_lists")
-    open_ = store(labelled.join(mixed, "run"), "open_lists")
-    open_ = open_.join(nodes.select("node", "n_shingles"), "node")
-    left, right = (open_.select("run", F.col("node").alias(n), F.col("component").alias(f"of_{n}"),
-                                F.col("n_shingles").alias(f"n_{n}")) for n in "ab")
-    alike = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    cross = (left.join(right, "run").where("a < b AND of_a != of_b").where(alike)
-             .select("a", "b").distinct()
-             .join(first, ["a", "b"], "left_anti"))
-    more = _confirmed(cross, nodes, docs, shingle_words, percent)
-    groups = connected_components(links.union(more))
+    head = F.max(F.struct("fame", "node"))["node"]
+    heads = store(shared.groupBy("run").agg(head.alias("a")), "list_heads")
+    met = store(shared.join(heads, "run").where("a != node")
+                .select("a", F.col("node").alias("b")).distinct(), "met_heads")
+    groups = similar_groups(met, docs, shingle_words, percent, _likely(nodes, percent))
 
     by_row = (filled.join(nodes.select("n_shingles", "set_name", "node"),
                           ["n_shingles", "set_name"])
