@@ -135,9 +135,9 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5,
     shared = _rare_lists(nodes, percent)
     head = F.max(F.struct("fame", "node"))["node"]
     heads = store(shared.groupBy("run").agg(head.alias("a")), "list_heads")
-    met = store(shared.join(heads, "run").where("a != node")
-                .select("a", F.col("node").alias("b")).distinct(), "met_heads")
-    groups = similar_groups(met, docs, shingle_words, percent, _likely(nodes, percent))
+    lists = store(shared.join(heads, "run").where("a != node")
+                  .select(F.col("run").alias("list"), "a", F.col("node").alias("b")), "headed_lists")
+    groups = similar_groups(lists, docs, shingle_words, percent, _likely(nodes, percent))
 
     by_row = (filled.join(nodes.select("n_shingles", "set_name", "node"),
                           ["n_shingles", "set_name"])

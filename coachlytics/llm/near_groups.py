@@ -105,9 +105,9 @@ def _deviations(mates: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                  .withColumn("n_changes", F.size("changes").cast("long")), "deviations")
 
 
-def _open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
+def _open_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
                 percent: int) -> DataFrame:
-    """Pairs that met the same head, are in different groups and may still be similar.
+    """Pairs that share a list, are in different groups and may still be similar.
 
     With x and y two sets, p the head's and x/p the members in one of the two
     only, x and y are similar if x/y holds at most (100 - percent) / (100 +
@@ -118,10 +118,12 @@ def _open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
     """
     for name in "ab":
         label = groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-        met = met.join(label, name, "left").withColumn(f"of_{name}", F.coalesce(f"of_{name}", name))
-    met = store(met, "met_components")
-    unsettled = met.groupBy("a").agg(F.min("of_b").alias("low"), F.max("of_b").alias("high"))
-    mates = met.join(unsettled.where("low != high").select("a"), "a")
+        lists = lists.join(label, name, "left").withColumn(
+            f"of_{name}", F.coalesce(f"of_{name}", name))
+    lists = store(lists, "labelled_lists")
+    unsettled = lists.groupBy("list").agg(F.min("of_b").alias("low"), F.max("of_b").alias("high"))
+    mates = store(lists.join(unsettled.where("low != high").select("list"), "list")
+                  .select("a", "b", "of_a", "of_b").distinct(), "unsettled_pairs")
     found = _deviations(mates, docs, width)
 
     # How many deviations count: at least one of two open documents is outside the head's group.
@@ -158,16 +160,16 @@ def _open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
             .distinct())
 
 
-def similar_groups(met: DataFrame, docs: DataFrame, width: int, percent: int,
+def similar_groups(lists: DataFrame, docs: DataFrame, width: int, percent: int,
                    likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Columns ``node`` and ``component``, its smallest node, for all nodes linked to another.
 
-    ``met`` pairs the head ``a`` of each list with every other member ``b``,
-    both by ``doc_id`` in ``docs``. ``likely`` takes such pairs and returns
-    those that the operator's sketches don't rule out.
+    ``lists`` pairs the head ``a`` of each ``list`` with every other member
+    ``b``, both by ``doc_id`` in ``docs``. ``likely`` takes distinct pairs
+    ``a``, ``b`` and returns those that the operator's sketches don't rule out.
     """
-    links = _confirmed(likely(met), docs, width, percent)
+    links = _confirmed(likely(lists.select("a", "b").distinct()), docs, width, percent)
     groups = connected_components(links)
-    more = _confirmed(likely(_open_pairs(met, groups, docs, width, percent)),
+    more = _confirmed(likely(_open_pairs(lists, groups, docs, width, percent)),
                       docs, width, percent)
     return connected_components(links.union(more))
