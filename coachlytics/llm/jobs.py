@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachlytics.llm import (
-    decontamination, html_text, language, line_dedup, mixing, near_duplicates, passage_dedup,
-    quality, suffix_dedup, token_counts)
+    decontamination, divergence, html_text, language, line_dedup, mixing, near_duplicates,
+    parity_join, passage_dedup, quality, suffix_dedup, token_counts, whitening)
 from coachlytics.llm.work import read_corpus, sha256
 
 
@@ -91,3 +91,29 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_corpus(spark, base_dir, "pages")
     texts = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train(pages))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the word use of each source departs from the other sources and from its language."""
+    return divergence.audit_sources(read_corpus(spark, base_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents linked by 80 % common five-word runs, under their group's smallest id."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    return parity_join.join_similar(docs, shingle_words=5, percent=80).select(
+        "doc_id", "n_shingles", "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding on the four main components of all, scaled to variance 1."""
+    vectors = read_corpus(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, components=4)
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation")
+    explained = [] if model is None else list(model.variances / model.total_variance)
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))

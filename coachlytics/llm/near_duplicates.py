@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachlytics.llm import textscan
-from coachlytics.llm.near_groups import set_names, shingle_sets, similar_groups
-from coachlytics.llm.work import attach, store, with_row_key, without
+from coachlytics.llm.near_groups import (
+    label_documents, set_names, shingle_sets, similar_groups)
+from coachlytics.llm.work import store, with_row_key, without
 
 SKETCH = 48
 # How often a pair just at the limit may be lost by what is left out before the comparison.
@@ -139,10 +140,4 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5,
                   .select(F.col("run").alias("list"), "a", F.col("node").alias("b")), "headed_lists")
     groups = similar_groups(lists, docs, shingle_words, percent, _likely(nodes, percent))
 
-    by_row = (filled.join(nodes.select("n_shingles", "set_name", "node"),
-                          ["n_shingles", "set_name"])
-              .join(groups, "node", "left")
-              .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id")))
-    sizes = sketched.select("doc_id", "text_key__", "n_shingles").distinct()
-    return (attach(rest, sizes).drop("text_key__").join(by_row, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    return label_documents(rest, sketched, nodes, groups)

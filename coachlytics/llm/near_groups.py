@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 from coachlytics.llm import textscan
 from coachlytics.llm.components import connected_components
 from coachlytics.llm.textscan import SPACE_SEPARATED, Chunk
-from coachlytics.llm.work import store
+from coachlytics.llm.work import attach, store
 
 
 def shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,3 +173,20 @@ def similar_groups(lists: DataFrame, docs: DataFrame, width: int, percent: int,
     more = _confirmed(likely(_open_pairs(lists, groups, docs, width, percent)),
                       docs, width, percent)
     return connected_components(links.union(more))
+
+
+def label_documents(rows: DataFrame, sketched: DataFrame, nodes: DataFrame,
+                    groups: DataFrame) -> DataFrame:
+    """``rows`` with ``n_shingles`` and ``component_id``, less their ``text_key__``.
+
+    ``sketched`` has a ``set_name`` per row, and ``nodes`` the one document,
+    ``node``, that stands for all with the same set in ``groups``.
+    """
+    by_document = (sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
+                   .select("doc_id", "n_shingles", "set_name")
+                   .join(nodes.select("n_shingles", "set_name", "node"), ["n_shingles", "set_name"])
+                   .join(groups, "node", "left").groupBy("doc_id")
+                   .agg(F.min(F.coalesce("component", "node")).alias("component_id")))
+    sizes = sketched.select("doc_id", "text_key__", "n_shingles").distinct()
+    return (attach(rows, sizes).drop("text_key__").join(by_document, "doc_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
