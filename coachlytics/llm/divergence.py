@@ -24,10 +24,32 @@ UNIT = 1_000_000_000
 # Distinct columns of the vocabulary that one task compares at a time.
 CELLS = 20_000
 _CHUNK_BYTES = 1 << 21
+_HELD_ROWS = 1 << 20
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and texts per language, source and term, for a chunk of texts at a time."""
+    """Occurrences and texts per language, source and term, added up within the task."""
+    held, rows = [], 0
+    for counts in _counts_by_chunk(batches):
+        held.append(counts)
+        rows += len(counts)
+        if rows > _HELD_ROWS:
+            held = [_added_up(held)]
+            rows = len(held[0])
+            if rows > _HELD_ROWS // 2:
+                yield from held.pop().to_batches()
+                rows = 0
+    if held:
+        yield from _added_up(held).to_batches()
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "source", "term"]
+    found = pa.concat_tables(tables).group_by(keys).aggregate([("count", "sum"), ("texts", "sum")])
+    return found.select([*keys, "count_sum", "texts_sum"]).rename_columns(tables[0].column_names)
+
+
+def _counts_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for chunk in textscan.chunks(batches, "text", _CHUNK_BYTES):
         data = textscan.ascii_lower(chunk.data)
         words = textscan.find_words(data, chunk.offsets, LETTERS)
@@ -47,7 +69,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = zip(words.starts[at[first]], words.ends[at[first]], strict=True)
         labels = list(groups)
         owners = [labels[g] for g in of[first].astype(int)]
-        yield pa.RecordBatch.from_arrays(
+        yield pa.Table.from_arrays(
             [pa.array([o[0] for o in owners], pa.string()),
              pa.array([o[1] for o in owners], pa.string()),
              pa.array([data[a:b].tobytes().decode() for a, b in spans], pa.string()),
