@@ -154,9 +154,10 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     # Documents with the same set are one node; their sketches are equal too.
     nodes = store(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
                   .groupBy("n_shingles", "set_name").agg(
-                      F.min("doc_id").alias("node"), F.first("bits").alias("bits"),
-                      F.first("blocks").alias("blocks")), "parity_nodes")
-    blocks = nodes.select("node", F.explode("blocks").alias("list"))
+                      F.min("doc_id").alias("node"), F.first("bits").alias("bits")), "parity_nodes")
+    blocks = (sketched.select(F.col("doc_id").alias("node"), "set_name", "blocks")
+              .join(nodes.select("node", "set_name"), ["node", "set_name"])
+              .select("node", F.explode("blocks").alias("list")))
     shared = store(blocks.groupBy("list").agg(F.count("*").alias("holders"))
                    .where("holders > 1"), "shared_blocks")
     # The head of a list is the document with the most company in all its lists.
