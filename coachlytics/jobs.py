@@ -606,12 +606,14 @@ def score_predictor(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Trains the grade predictor, stores it with its held-out errors, predicts ungraded responses.
 
     Writes ``model/`` (a Spark ML pipeline), ``metrics/`` (held-out mean
-    absolute error and the mean-label baseline's) and ``predictions/``.
+    absolute error and the mean-label baseline's) and ``predictions/``. While
+    no response has a grade there is no model, and predictions are null.
     """
     t = _tables(spark, base_dir)
     out = _out(spark, out_dir, "score_predictor")
     fit = predictor.train_and_predict(t.responses, t.challenges)
-    fit.model.write().save(f"{out}/model")
+    if fit.model is not None:
+        fit.model.write().save(f"{out}/model")
     spark.createDataFrame([(fit.holdout_mae, fit.baseline_mae)],
                           "holdout_mae double, baseline_mae double").write.json(f"{out}/metrics")
     fit.predictions.write.parquet(f"{out}/predictions")

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachlytics.functions.domains import fold_case, probe_lengths, substring_index
+from coachlytics.functions.domains import fold_case, matching_teams
 from coachlytics.functions.expressions import (
     email_domain, email_local_part, truthy_boolean, truthy_number, truthy_string)
 from coachlytics.schemas import (
@@ -257,8 +257,9 @@ def provision_profiles(change_requests: DataFrame, auth_users: DataFrame, teams:
                        profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Creates a pod-member profile for new identities whose domain matches exactly one team.
 
-    The email comes from the identity, not the request body. Returns
-    (new rows, statuses).
+    The email comes from the identity, not the request body. In its domain,
+    '%' stands for any text and '_' for any one character. Returns (new rows,
+    statuses).
     """
     recs = (change_requests.where(F.col("kind") == "provision_profiles")
             .select("seq", "actor_id", "changed_at", "kind").dropDuplicates(["seq"]))
@@ -267,7 +268,7 @@ def provision_profiles(change_requests: DataFrame, auth_users: DataFrame, teams:
     have = profiles.select(F.col("id").alias("_pid")).distinct()
     recs = recs.join(have, recs["actor_id"] == have["_pid"], "left")
     recs = recs.withColumn("_probe", email_domain(F.col("identity_email")))
-    index = substring_index(teams, probe_lengths(recs, "_probe"))
+    index = matching_teams(recs, "_probe", teams)
     recs = recs.join(index, fold_case(F.col("_probe")) == index["piece"], "left")
     email = F.col("identity_email")
     one_team = F.coalesce(F.col("team_count"), F.lit(0)) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlytics.functions.domains import (
-    fold_case, probe_lengths, probe_of_email, substring_index, substring_pairs)
+    fold_case, matching_teams, probe_lengths, probe_of_email, substring_index, substring_pairs)
 from coachlytics.functions.expressions import email_domain, trim_space
 from coachlytics.schemas import PROFILES
 
@@ -58,11 +58,11 @@ def match_team_domain(auth_users: DataFrame, teams: DataFrame) -> DataFrame:
     """Each distinct identity mail domain with the lowest team whose domain contains it.
 
     Case is ignored: probes differing only in case are separate rows with
-    the same team. Null when no team matches.
+    the same team. In a probe, '%' stands for any text and '_' for any one
+    character. Null when no team matches.
     """
     probes = email_probes(auth_users).withColumn("piece", fold_case(F.col("probe")))
-    index = substring_index(teams, probe_lengths(probes, "probe"))
-    return probes.join(index, "piece", "left").select(
+    return probes.join(matching_teams(probes, "probe", teams), "piece", "left").select(
         "probe", F.col("first_team_id").alias("team_id"))
 
 
@@ -146,7 +146,7 @@ WITH probes AS (
   FROM auth_users WHERE strpos(email, '@') > 0)
 SELECT probe,
        (SELECT MIN(t.id) FROM teams t
-        WHERE t.domain IS NOT NULL AND strpos(lower(t.domain), lower(probe)) > 0) AS team_id
+        WHERE t.domain IS NOT NULL AND lower(t.domain) LIKE '%' || lower(probe) || '%') AS team_id
 FROM probes WHERE probe <> ''
 """
 

@@ -55,8 +55,8 @@ def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
                                             content_words(F.col("text")).alias("cw"))
     per_crit = (resp.select("id", "challenge_id", "rw").join(crit, "challenge_id")
                 .groupBy("id")
-                .agg((F.sum(F.col("points") * _cover(F.col("rw"), F.col("cw")))
-                      / F.sum("points")).alias("rubric_cover"),
+                .agg(F.try_divide(F.sum(F.col("points") * _cover(F.col("rw"), F.col("cw"))),
+                                  F.sum("points")).alias("rubric_cover"),
                      F.count("*").cast("double").alias("criteria"),
                      F.sum("points").alias("total_points")))
     joined = resp.join(chal, "challenge_id", "left").join(per_crit, "id", "left")
@@ -73,21 +73,31 @@ def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
 
 @dataclass
 class Fit:
-    model: PipelineModel
-    holdout_mae: float
-    baseline_mae: float
+    """A trained model and its errors on held-out grades, each None where there is nothing to use."""
+
+    model: PipelineModel | None
+    holdout_mae: float | None
+    baseline_mae: float | None
     predictions: DataFrame
 
 
 def train_and_predict(responses: DataFrame, challenges: DataFrame, seed: int = 7,
                       max_iter: int = 60, max_depth: int = 5) -> Fit:
-    """Trains on labelled rows outside the holdout; predicts every ungraded response."""
+    """Trains on labelled rows outside the holdout; predicts every ungraded response.
+
+    Before anything outside the holdout has a usable grade there is no model,
+    and every predicted score is null.
+    """
     feats = cut_lineage(features(responses, challenges))
     label = F.col("grade_score")
     labelled = feats.where(label.isNotNull() & (label >= 0) & (label <= 10)).withColumn(
         "label", label)
     train = labelled.where(F.col("id") % HOLDOUT_MODULUS != 0)
     held = labelled.where(F.col("id") % HOLDOUT_MODULUS == 0)
+    ungraded = feats.where(label.isNull())
+    if train.isEmpty():
+        return Fit(None, None, None, ungraded.select(
+            F.col("id").alias("response_id"), F.lit(None).cast("double").alias("predicted_score")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter,
@@ -102,7 +112,6 @@ def train_and_predict(responses: DataFrame, challenges: DataFrame, seed: int = 7
     scored = model.transform(held).select(
         F.avg(F.abs(clip(F.col("prediction")) - F.col("label"))).alias("mae"),
         F.avg(F.abs(F.lit(mean_label) - F.col("label"))).alias("base")).first()
-    ungraded = feats.where(label.isNull())
     predictions = model.transform(ungraded).select(
         F.col("id").alias("response_id"), clip(F.col("prediction")).alias("predicted_score"))
-    return Fit(model, float(scored["mae"]), float(scored["base"]), predictions)
+    return Fit(model, scored["mae"], scored["base"], predictions)

@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlytics.functions.domains import fold_case, probe_lengths, substring_index
+from coachlytics.functions.domains import fold_case, matching_teams
 from coachlytics.functions.expressions import (
     email_domain, email_local_part, truthy_boolean, truthy_number, truthy_string)
 from coachlytics.operators.asof import DEFAULT_WIDTH, latest_before
@@ -92,7 +92,7 @@ def _provisioning(recs: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
     have = t.profiles.select(F.col("id").alias("_pid")).distinct()
     prov = prov.join(have, prov["actor_id"] == have["_pid"], "left")
     prov = prov.withColumn("_probe", email_domain(F.col("_email")))
-    index = substring_index(t.teams, probe_lengths(prov, "_probe"))
+    index = matching_teams(prov, "_probe", t.teams)
     prov = prov.join(index, fold_case(F.col("_probe")) == index["piece"], "left")
     email = F.col("_email")
     pre = (F.when(F.col("actor_id").isNull() | F.col("_aid").isNull(), "unauthorized")

@@ -107,11 +107,13 @@ def truthy(v) -> bool:
 
 
 def domain_matches(teams: list[dict], email):
-    """Teams whose domain contains the email's domain, ignoring case."""
+    """Teams whose domain contains the email's domain, ignoring case; '%' and '_' are wildcards."""
     if email is None or "@" not in email:
         return None
-    probe = email.split("@")[1].lower()
-    return sorted(t["id"] for t in teams if t["domain"] is not None and probe in t["domain"].lower())
+    wild = {"%": ".*", "_": "."}
+    probe = "".join(wild.get(c, re.escape(c)) for c in email.split("@")[1].lower())
+    return sorted(t["id"] for t in teams
+                  if t["domain"] is not None and re.search(probe, t["domain"].lower(), re.DOTALL))
 
 
 def replay(tables: dict, allow_role: bool = True, batch: bool = False) -> tuple[dict, dict]:

@@ -34,3 +34,31 @@ def test_load_splits_distinct_rows_into_clean_and_quarantine(spark, out_dir):
         assert report[name]["rows_read"] == raw.count()
         key = "seq" if name == "change_requests" else "id"
         assert clean.groupBy(key).count().where(F.col("count") > 1).count() == 0
+
+
+def _graded(spark, *scores):
+    """Made-up answers to one challenge whose only criterion is worth no points."""
+    challenges = spark.createDataFrame(
+        [(1, "Name a colour", "Blue or green", "[0] Names words")],
+        "id bigint, challenge_question string, ideal_response string, grading_criteria string")
+    responses = spark.createDataFrame(
+        [(i + 1, 1, f"blue answer {i}", s) for i, s in enumerate(scores)],
+        "id bigint, challenge_id bigint, response_text string, grade_score double")
+    return predictor.train_and_predict(responses, challenges, max_iter=2)
+
+
+def test_predictor_takes_rubrics_worth_nothing_and_no_held_out_row(spark):
+    fit = _graded(spark, 3.0, 5.0, None)
+    assert fit.holdout_mae is None and fit.baseline_mae is None
+    assert [r["response_id"] for r in fit.predictions.collect()] == [3]
+
+
+def test_predictor_without_grades_or_responses(spark):
+    fit = _graded(spark, None, None)
+    assert fit.model is None
+    assert sorted(map(tuple, fit.predictions.collect())) == [(1, None), (2, None)]
+    empty = spark.createDataFrame([], "id bigint, challenge_id bigint, response_text string, "
+                                      "grade_score double")
+    some = spark.createDataFrame([], "id bigint, challenge_question string, ideal_response string, "
+                                     "grading_criteria string")
+    assert predictor.train_and_predict(empty, some).predictions.isEmpty()
