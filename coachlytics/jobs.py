@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from coachlytics import models
 from coachlytics.operators import (
-    audits, catalog, changes, directory, grading, leaderboards, participation, predictor, rubrics,
-    scopes, sketches)
-from coachlytics.plans import grading_runs, loading, replay, scorecards
+    audits, catalog, changes, copied_answers as copies, directory, grading, leaderboards,
+    participation, predictor, ratings, rubrics, scopes, sketches)
+from coachlytics.plans import access_audit, grading_runs, loading, nightly, replay, scorecards
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import changes as change_source
+from coachlytics.sources.attempts import new_attempt
 from coachlytics.sources.sinks import export_json, read_json, write_snapshot
 from coachlytics.sources.tables import Tables, load_tables, stream_table, table_path
 from coachlytics.streaming import live
@@ -527,6 +528,37 @@ def replay_change_log(spark: SparkSession, base_dir: str, chunk_seqs: int = repl
                                     chunk_seqs, allow_role)
 
 
+def access_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a member's role or pod in the change log, and who made it."""
+    return access_audit.access_changes(_tables(spark, base_dir))
+
+
+def nightly_close(spark: SparkSession, base_dir: str, rubric_model=models.rubric_drafter,
+                  criterion_model=models.criterion_grader, summary_model=models.critique_merger,
+                  out_dir: str | None = None, parallelism: int | None = None) -> DataFrame:
+    """Closes the day and returns the final leaderboard; restartable with the same ``out_dir``.
+
+    The final tables lie below ``out_dir`` in the folders of the steps that
+    wrote them last; each run lists failed model calls in a new folder below
+    ``failures``.
+    """
+    out = _out(spark, out_dir, "nightly_close")
+    closing = nightly.close_day(spark, _tables(spark, base_dir), rubric_model, criterion_model,
+                                summary_model, out, parallelism)
+    closing.failures.write.parquet(new_attempt(f"{out}/failures"))
+    return closing.leaderboard.orderBy(F.desc_nulls_first("total_score"))
+
+
+def copied_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers to one challenge that different members share nearly word for word."""
+    return copies.copied_answers(_tables(spark, base_dir).responses)
+
+
+def member_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each member's rating, with the difficulty of the challenges they answered taken out."""
+    return ratings.member_ratings(_tables(spark, base_dir).responses)
+
+
 # --- live (streaming) jobs ----------------------------------------------------------------
 
 def _final(spark: SparkSession, out: str) -> DataFrame:

@@ -135,6 +135,9 @@ def replay_changes(t: Tables, allow_role: bool = True, width: int = DEFAULT_WIDT
                    bases: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Replays ``t.change_requests`` on the other tables; returns (statuses, final tables).
 
+    Besides the tables in ``OUTPUT_TABLES`` come ``profile_events``, what each
+    request wrote to a profile, and ``created_profiles`` with ``created_seq``.
+
     Pass the ``bases`` of the first part when ``t`` is the state that an earlier
     part of the same log left.
     """
@@ -293,11 +296,14 @@ def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataF
     statuses = reduce(DataFrame.unionByName,
                       [prov_status, other] + [j.select("seq", "kind", "status") for j in judged])
 
+    events = _profile_events(roles, podset, own, allow_role)
     tables = {
         "challenges": _final_challenges(all_c, deleted_at, upd),
         "pods": _final_pods(all_p, ren),
-        "profiles": _final_profiles(t.profiles, created, roles, podset, own, allow_role),
+        "profiles": _final_profiles(t.profiles, created, events),
         "responses": _final_responses(t.responses, new_r, sub),
+        "profile_events": events,
+        "created_profiles": created,
     }
     return statuses, tables
 
@@ -335,10 +341,9 @@ def _final_pods(all_p: DataFrame, ren: DataFrame) -> DataFrame:
     return _merge(all_p, events, "id", ["name"], [f.name for f in PODS.fields])
 
 
-def _final_profiles(profiles: DataFrame, created: DataFrame, roles: DataFrame, podset: DataFrame,
-                    own: dict[str, DataFrame], allow_role: bool) -> DataFrame:
-    names = [f.name for f in PROFILES.fields]
-    base = profiles.select(*names).unionByName(created.select(*names))
+def _profile_events(roles: DataFrame, podset: DataFrame, own: dict[str, DataFrame],
+                    allow_role: bool) -> DataFrame:
+    """What each request writes to a profile: ``<field>_set`` and ``<field>`` by profile and seq."""
     no = F.lit(False)
     null_s, null_l, null_b = (F.lit(None).cast("string"), F.lit(None).cast("long"),
                               F.lit(None).cast("boolean"))
@@ -368,7 +373,12 @@ def _final_profiles(profiles: DataFrame, created: DataFrame, roles: DataFrame, p
             F.col("target_user_id"), F.col("seq"), no, null_s, F.lit(True), F.col("target_pod_id"),
             no, null_s, no, null_b)),
     ]
-    events = reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _final_profiles(profiles: DataFrame, created: DataFrame, events: DataFrame) -> DataFrame:
+    names = [f.name for f in PROFILES.fields]
+    base = profiles.select(*names).unionByName(created.select(*names))
     return _merge(base, events, "id", ["name", "pod_id", "role", "onboarding_complete"], names)
 
 
@@ -388,6 +398,15 @@ def _final_responses(responses: DataFrame, new_r: DataFrame, sub: DataFrame) ->
         if n in fields else table[n] for n in names])
 
 
+def tables_after(spark: SparkSession, t: Tables, out_dir: str) -> Tables:
+    """``t`` with the tables that a finished ``replay_change_log`` left under ``out_dir``."""
+    chunk = 0
+    while attempt := finished_attempt(spark, f"{out_dir}/chunk={chunk}"):
+        t, _ = stored_state(spark, t, attempt)
+        chunk += 1
+    return t
+
+
 def replay_change_log(spark: SparkSession, t: Tables, out_dir: str, chunk_seqs: int = CHUNK_SEQS,
                       allow_role: bool = True, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Replays the whole log in chunks of ``chunk_seqs`` seqs and writes the results.

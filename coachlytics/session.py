@@ -93,3 +93,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the work root and read it back.
+
+    Like ``cut_lineage``, but without computing ``df`` a second time for the
+    checkpoint: for loops and for tables that several steps read.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
