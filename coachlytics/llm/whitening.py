@@ -148,7 +148,7 @@ def _products(basis: np.ndarray, mean: np.ndarray):
 def _summed_products(points: DataFrame, basis: np.ndarray, mean: np.ndarray) -> np.ndarray:
     cells = points.mapInArrow(_products(basis, mean), "cell bigint, value double")
     rows = cells.groupBy("cell").agg(F.sum("value").alias("value")).orderBy("cell").collect()
-    return np.array([r["value"] for r in rows]).reshape(basis.shape[1], -1)
+    return np.array([r["value"] for r in rows]).reshape(basis.shape[1], basis.shape[1])
 
 
 @dataclass
@@ -234,10 +234,9 @@ def whiten(vectors: DataFrame, model: Whitening | None, column: str = "embedding
     dimensions are not looked at. Columns named like the new ones are replaced.
     """
     rest = without(vectors, "deviation", "whitened")
-    schema = rest.select(F.lit(None).cast("bigint").alias("deviation"),
-                         F.lit(None).cast("array<double>").alias("whitened"))
     if model is None:
-        return rest.join(schema.limit(0), how="cross").limit(0)
+        return rest.limit(0).select("*", F.lit(None).cast("bigint").alias("deviation"),
+                                    F.lit(None).cast("array<double>").alias("whitened"))
     points = _padded(_points(rest, column, scale), len(model.sums)).withColumn(
         "point__", F.slice("point__", 1, len(model.sums)))
     text = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
