@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from coachlytics import models
 from coachlytics.operators import (
     audits, catalog, changes, copied_answers as copies, directory, grading, leaderboards,
-    participation, predictor, ratings, rubrics, scopes, sketches)
+    participation, predictor, ratings, retests, rubrics, scopes, sketches, views)
 from coachlytics.plans import access_audit, grading_runs, loading, nightly, replay, scorecards
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
-from coachlytics.sources import changes as change_source
+from coachlytics.sources import change_files, changes as change_source
 from coachlytics.sources.attempts import new_attempt
 from coachlytics.sources.sinks import export_json, read_json, write_snapshot
 from coachlytics.sources.tables import Tables, load_tables, stream_table, table_path
@@ -259,6 +259,18 @@ def team_nonresponders(spark: SparkSession, base_dir: str, challenge_id=None) ->
     return scopes.team_nonresponders(challenges, t.profiles, responses)
 
 
+def challenge_views(spark: SparkSession, base_dir: str, requests=None) -> DataFrame:
+    """What callers may see of a challenge: visible profiles with their responses to it.
+
+    ``requests`` lists ``(caller_id, challenge_id)`` pairs; by default everyone
+    who answered looks at the challenge of their latest response.
+    """
+    t = _tables(spark, base_dir)
+    asked = (views.last_answered(t.responses) if requests is None else
+             spark.createDataFrame(requests, "caller_id string, challenge_id long"))
+    return views.challenge_views(asked, t.profiles, t.responses)
+
+
 def nonresponder_digest(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
                         out_dir: str | None = None) -> DataFrame:
     """The day's reminder list; written as one JSON lines folder per team."""
@@ -320,6 +332,19 @@ def read_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/records")
 
 
+def import_change_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loads request bodies from JSON Lines files in ``files_dir``; reports every distinct line.
+
+    Writes typed records and the lines to repair, each with its file, into a
+    folder per status under ``out_dir``.
+    """
+    configure(spark)
+    lines = change_files.import_lines(spark, files_dir,
+                                      f"{_out(spark, out_dir, 'import_change_files')}/lines")
+    return lines.groupBy("kind", "line", "status", "present").agg(
+        F.sum("copies").alias("copies")).select("kind", "line", "copies", "status", "present")
+
+
 def authorize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admin-only change requests labelled ok or unauthorized from the actor's role."""
     t = _tables(spark, base_dir)
@@ -469,6 +494,13 @@ def grade_criteria(spark: SparkSession, base_dir: str, model=models.criterion_gr
     return grading.grade_criteria(t.responses, t.challenges, model, parallelism)
 
 
+def criterion_gaps(spark: SparkSession, base_dir: str, model=models.criterion_grader,
+                   parallelism: int | None = None) -> DataFrame:
+    """Per rubric criterion, how well the team's members met it."""
+    t = _tables(spark, base_dir)
+    return grading.criterion_gaps(t.responses, t.challenges, t.profiles, model, parallelism)
+
+
 def infer_rubrics(spark: SparkSession, base_dir: str, model=models.rubric_drafter,
                   parallelism: int | None = None) -> DataFrame:
     """Drafted rubrics from ``model`` (offline sentence drafter by default)."""
@@ -533,6 +565,11 @@ def access_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return access_audit.access_changes(_tables(spark, base_dir))
 
 
+def pod_scores_as_placed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pods' mean grades, each answer credited to the pod its author was in when writing it."""
+    return access_audit.pod_scores_as_placed(_tables(spark, base_dir))
+
+
 def nightly_close(spark: SparkSession, base_dir: str, rubric_model=models.rubric_drafter,
                   criterion_model=models.criterion_grader, summary_model=models.critique_merger,
                   out_dir: str | None = None, parallelism: int | None = None) -> DataFrame:
@@ -554,6 +591,12 @@ def copied_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return copies.copied_answers(_tables(spark, base_dir).responses)
 
 
+def retest_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether members answer better when their team is asked the same question again."""
+    t = _tables(spark, base_dir)
+    return retests.retest_gains(t.challenges, t.profiles, t.responses)
+
+
 def member_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each member's rating, with the difficulty of the challenges they answered taken out."""
     return ratings.member_ratings(_tables(spark, base_dir).responses)

@@ -50,18 +50,21 @@ def user_rates_at(profiles: DataFrame, challenges: DataFrame, responses: DataFra
     """Per pod member and as_of point: window challenges of the team, responses to them, rate."""
     window = windowed_challenges(challenges, points, days)
     per_team = window.groupBy("as_of", "team_id").agg(F.count("*").alias("total_challenges"))
-    per_user = (responses.select("id", "challenge_id", "user_id")
-                .join(window, "challenge_id")
-                .groupBy("as_of", "user_id", "team_id")
-                .agg(F.countDistinct("id").alias("total_responses")))
+    # Windows overlap: each response is read once and adds to every window it is in.
+    per_challenge = window.groupBy("challenge_id", "team_id").agg(
+        F.collect_set("as_of").alias("windows"))
+    moments = [ts(as_timestamp(p)) for p in points]
+    counts = [F.count(F.when(F.array_contains("windows", m), 1)) for m in moments]
+    per_user = (responses.select("id", "challenge_id", "user_id").distinct()
+                .join(per_challenge, "challenge_id")
+                .groupBy("user_id", "team_id").agg(F.array(*counts).alias("counts")))
     members = _members(profiles, team_id).select(
         F.col("id").alias("user_id"), "email", "team_id")
-    grid = members.withColumn(
-        "as_of", F.explode(F.array(*[ts(as_timestamp(p)) for p in points])))
-    joined = (grid.join(per_team, ["as_of", "team_id"], "left")
-              .join(per_user, ["as_of", "user_id", "team_id"], "left"))
+    grid = members.join(per_user, ["user_id", "team_id"], "left").select(
+        "user_id", "email", "team_id", "counts", F.posexplode(F.array(*moments)).alias("point", "as_of"))
+    joined = grid.join(per_team, ["as_of", "team_id"], "left")
     total_c = F.coalesce(F.col("total_challenges"), F.lit(0)).cast("long")
-    total_r = F.coalesce(F.col("total_responses"), F.lit(0)).cast("long")
+    total_r = F.coalesce(F.get("counts", F.col("point")), F.lit(0)).cast("long")
     return joined.select(
         "user_id", "email", "team_id", "as_of",
         total_c.alias("total_challenges"), total_r.alias("total_responses"),

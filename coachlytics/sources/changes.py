@@ -38,19 +38,19 @@ def _type_ok(kind: str, vtype: Column, raw: Column) -> Column:
     return vtype == "STRING"
 
 
-def parse_changes(change_requests: DataFrame) -> DataFrame:
-    """One typed record per distinct seq, with ``valid`` and the sorted ``present`` fields.
+def parse_bodies(rows: DataFrame, body: str, carried: tuple) -> DataFrame:
+    """``carried`` columns, then what the JSON text in ``body`` says.
 
-    Invalid records keep seq, actor, time and kind; their ``present`` is
-    empty and every payload column null.
+    ``is_object`` tells whether the text is one JSON object, ``valid`` whether
+    all known fields in it have the right type too. ``present`` names these
+    fields, sorted. Where a text is not valid, ``present`` is empty and every
+    field null.
     """
-    rows = change_requests.dropDuplicates(["seq"])
-    parsed = rows.select("seq", "actor_id", "changed_at", "kind", "body",
-                         parse_json(F.col("body")).alias("_v"))
+    parsed = rows.select(*carried, parse_json(F.col(body)).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
     subs = {name: F.variant_get("_v", f"$.{name}", "variant") for name in CHANGE_FIELDS}
-    cols = [F.col(c) for c in ("seq", "actor_id", "changed_at", "kind", "body")]
-    cols.append(is_object.alias("_object"))
+    cols = [F.col(c) for c in carried]
+    cols.append(is_object.alias("is_object"))
     for name, kind in CHANGE_FIELDS.items():
         sub = subs[name]
         cols.append(sub.isNotNull().alias(f"_has_{name}"))
@@ -63,12 +63,11 @@ def parse_changes(change_requests: DataFrame) -> DataFrame:
     # One array test instead of a long AND chain keeps the optimizer's
     # constraint inference small.
     checked = parsed.select(*cols).withColumn(
-        "_valid", F.col("_object") & F.forall(F.array(*field_ok), lambda ok: ok))
+        "_valid", F.col("is_object") & F.forall(F.array(*field_ok), lambda ok: ok))
     valid = F.col("_valid")
     present = F.array_compact(F.array(*[
         F.when(F.col(f"_has_{n}"), F.lit(n)) for n in sorted(CHANGE_FIELDS)]))
-    out = [F.col("seq"), F.col("actor_id"), F.col("changed_at"), F.col("kind"),
-           F.col("body"), valid.alias("valid"),
+    out = [*[F.col(c) for c in carried], F.col("is_object"), valid.alias("valid"),
            F.when(valid, present).otherwise(F.array().cast("array<string>")).alias("present")]
     for name, kind in CHANGE_FIELDS.items():
         sub = F.col(f"_sub_{name}")
@@ -81,6 +80,16 @@ def parse_changes(change_requests: DataFrame) -> DataFrame:
     return checked.select(*out)
 
 
+def parse_changes(change_requests: DataFrame) -> DataFrame:
+    """One typed record per distinct seq, with ``valid`` and the sorted ``present`` fields.
+
+    Invalid records keep seq, actor, time and kind; their ``present`` is
+    empty and every payload column null.
+    """
+    return parse_bodies(change_requests.dropDuplicates(["seq"]), "body",
+                        ("seq", "actor_id", "changed_at", "kind", "body")).drop("is_object")
+
+
 def read_changes(change_requests: DataFrame) -> DataFrame:
     """Typed change records (without the raw body)."""
     return parse_changes(change_requests).select(*RECORD_COLUMNS)
