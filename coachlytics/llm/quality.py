@@ -4,8 +4,9 @@ A linear-chain conditional random field labels the lines of a document:
 each line's look (symbols, capitals, repetition, sentence ends...) speaks
 for content or boilerplate, and neighbouring lines tend to agree. Viterbi
 decoding finds the best sequence, and documents with too small a share of
-content words go. The field is trained on documents labelled good or bad,
-each line taking its document's label.
+content words go. The field is trained on documents labelled good or bad:
+on their lines as they are, and on runs of lines from both kinds joined in one
+sequence, from which it learns how boilerplate starts and ends inside a text.
 """
 
 from __future__ import annotations
@@ -128,22 +129,21 @@ class LineField:
     step: np.ndarray   # label before x label after
 
     @classmethod
-    def fit(cls, sequences: list[np.ndarray], labels: list[int], rounds: int = 150,
+    def fit(cls, sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = 150,
             rate: float = 0.05, penalty: float = 1e-3) -> "LineField":
-        """Maximum likelihood by gradient ascent; ``labels`` holds one label per sequence."""
+        """Maximum likelihood by gradient ascent; ``labels`` holds each sequence's label per line."""
         n, width = len(sequences), sequences[0].shape[1]
         x = np.zeros((n, _SEGMENT, width))
         there = np.zeros((n, _SEGMENT), dtype=bool)
         for i, seq in enumerate(sequences):
             x[i, :len(seq)], there[i, :len(seq)] = seq, True
-        y = np.array(labels)
         truth = np.zeros((n, _SEGMENT, 2))
-        truth[np.arange(n), :, y] = there
-        pairs = np.zeros((2, 2))
-        np.add.at(pairs, (y, y), there[:, 1:].sum(axis=1))
-        weigh = (len(y) / 2 / np.maximum(np.bincount(y, minlength=2), 1))[y]  # classes weigh alike
-        for label in (0, 1):
-            pairs[label, label] *= weigh[y == label][0] if (y == label).any() else 1
+        for i, of_lines in enumerate(labels):
+            truth[i, np.arange(len(of_lines)), of_lines] = 1
+        # Both labels weigh alike, whichever has more lines.
+        lines = truth.sum(axis=1)
+        weigh = (lines / np.maximum(lines.sum(axis=0), 1)).sum(axis=1) / lines.sum(axis=1) * lines.sum() / 2
+        pairs = np.einsum("ntj,ntk,n->jk", truth[:, :-1], truth[:, 1:], weigh)
         total = (there * weigh[:, None]).sum()
         field = cls(np.zeros((width, 2)), np.zeros((2, 2)))
         momentum = [np.zeros_like(field.emit), np.zeros_like(field.step)]
@@ -214,13 +214,38 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(drawn, "doc_id")
             .select("quality", "text")
             .mapInArrow(_line_features, "quality int, lines array<double>").collect())
-    sequences, quality = [], []
+    runs: tuple[list, list] = ([], [])
     for row in sorted(rows, key=lambda r: (r["quality"], r["lines"])):
         lines = np.array(row["lines"]).reshape(-1, 11)
-        for at in range(0, len(lines), _SEGMENT):
-            sequences.append(lines[at:at + _SEGMENT])
-            quality.append(row["quality"])
-    return LineField.fit(sequences, quality) if len(set(quality)) == 2 else None
+        runs[row["quality"]].extend(lines[at:at + _SEGMENT] for at in range(0, len(lines), _SEGMENT))
+    if not all(runs):
+        return None
+    joined, labels = _joined(runs)
+    for label in (0, 1):
+        joined += runs[label]
+        labels += [np.full(len(run), label) for run in runs[label]]
+    return LineField.fit(joined, labels)
+
+
+def _joined(runs: tuple[list, list]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Sequences that change between runs of bad (0) and good (1) lines, and their labels.
+
+    There are as many as runs; every reader gets the same ones.
+    """
+    draw = np.random.default_rng(0)
+    sequences, labels = [], []
+    for _ in range(len(runs[0]) + len(runs[1])):
+        parts, of_lines, label = [], [], int(draw.integers(2))
+        while len(of_lines) < _SEGMENT:
+            run = runs[label][draw.integers(len(runs[label]))]
+            length = min(len(run), int(draw.integers(1, _SEGMENT // 2)), _SEGMENT - len(of_lines))
+            at = draw.integers(len(run) - length + 1)
+            parts.append(run[at:at + length])
+            of_lines += [label] * length
+            label = 1 - label
+        sequences.append(np.concatenate(parts))
+        labels.append(np.array(of_lines))
+    return sequences, labels
 
 
 def _judge(field: LineField | None, min_content: float):
