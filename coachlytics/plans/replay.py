@@ -48,6 +48,11 @@ INITIAL = -(1 << 62)
 
 OUTPUT_TABLES = ("profiles", "challenges", "pods", "responses")
 
+# Fields that requests may overwrite; for responses, with their names in a request.
+PROFILE_FIELDS = ("name", "pod_id", "role", "onboarding_complete")
+CHALLENGE_TEXTS = ("challenge_question", "ideal_response", "grading_criteria")
+SUBMITTED = {"response_text": "response_text", "grade_score": "score", "grade_critique": "critique"}
+
 # Seqs per chunk: what a stop can cost, against rewriting the snapshots once more.
 CHUNK_SEQS = 1_000_000
 
@@ -135,8 +140,10 @@ def replay_changes(t: Tables, allow_role: bool = True, width: int = DEFAULT_WIDT
                    bases: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Replays ``t.change_requests`` on the other tables; returns (statuses, final tables).
 
-    Besides the tables in ``OUTPUT_TABLES`` come ``profile_events``, what each
-    request wrote to a profile, and ``created_profiles`` with ``created_seq``.
+    Besides the tables in ``OUTPUT_TABLES`` comes what each request did to their
+    rows: ``profile_events``, ``challenge_events``, ``pod_events`` and
+    ``response_events`` (``<field>_set`` and ``<field>`` by row key and seq), the new
+    rows ``created_<table>`` with ``created_seq``, and ``deleted_challenges``.
 
     Pass the ``bases`` of the first part when ``t`` is the state that an earlier
     part of the same log left.
@@ -297,13 +304,21 @@ def _outcomes(recs: DataFrame, t: Tables, prov_status: DataFrame, created: DataF
                       [prov_status, other] + [j.select("seq", "kind", "status") for j in judged])
 
     events = _profile_events(roles, podset, own, allow_role)
+    challenge_events, pod_events = _challenge_events(upd), _pod_events(ren)
     tables = {
-        "challenges": _final_challenges(all_c, deleted_at, upd),
-        "pods": _final_pods(all_p, ren),
+        "challenges": _final_challenges(all_c, deleted_at, challenge_events),
+        "pods": _merge(all_p, pod_events, "id", ["name"], [f.name for f in PODS.fields]),
         "profiles": _final_profiles(t.profiles, created, events),
         "responses": _final_responses(t.responses, new_r, sub),
         "profile_events": events,
         "created_profiles": created,
+        "challenge_events": challenge_events,
+        "created_challenges": new_c,
+        "deleted_challenges": deleted_at,
+        "pod_events": pod_events,
+        "created_pods": new_p,
+        "response_events": _response_events(sub),
+        "created_responses": new_r.withColumn("created_seq", F.col("id") - F.lit(bases["responses"])),
     }
     return statuses, tables
 
@@ -324,21 +339,32 @@ def _merge(table: DataFrame, events: DataFrame, key: str, fields: list[str],
         if n in fields else table[n] for n in schema_fields])
 
 
-def _final_challenges(all_c: DataFrame, deleted_at: DataFrame, upd: DataFrame) -> DataFrame:
+def _supplied(ok: DataFrame, keys: dict[str, str], fields: dict[str, str]) -> DataFrame:
+    """What accepted requests write: ``<field>_set`` and ``<field>``, by ``keys`` and seq."""
+    return ok.select(*[F.col(source).alias(key) for key, source in keys.items()], "seq", *[
+        c for field, source in fields.items()
+        for c in (F.array_contains("present", source).alias(f"{field}_set"),
+                  F.col(source).alias(field))])
+
+
+def _challenge_events(upd: DataFrame) -> DataFrame:
+    return _supplied(upd.where(F.col("status") == "ok"), {"_key": "challenge_id"},
+                     {f: f for f in CHALLENGE_TEXTS})
+
+
+def _final_challenges(all_c: DataFrame, deleted_at: DataFrame, events: DataFrame) -> DataFrame:
     live = all_c.join(deleted_at.select(F.col("challenge_id").alias("id")), "id", "left_anti")
-    fields = ["challenge_question", "ideal_response", "grading_criteria"]
-    ok = upd.where(F.col("status") == "ok")
-    events = ok.select(F.col("challenge_id").alias("_key"), "seq", *[
-        c for f in fields for c in (F.array_contains("present", f).alias(f"{f}_set"), F.col(f))])
-    return _merge(live, events, "id", fields, [f.name for f in CHALLENGES.fields])
+    return _merge(live, events, "id", list(CHALLENGE_TEXTS), [f.name for f in CHALLENGES.fields])
+
+
+def _pod_events(ren: DataFrame) -> DataFrame:
+    return _supplied(ren.where(F.col("status") == "ok"), {"_key": "pod_id"}, {"name": "pod_name"})
 
 
-def _final_pods(all_p: DataFrame, ren: DataFrame) -> DataFrame:
-    ok = ren.where(F.col("status") == "ok")
-    events = ok.select(F.col("pod_id").alias("_key"), "seq",
-                       F.array_contains("present", "pod_name").alias("name_set"),
-                       F.col("pod_name").alias("name"))
-    return _merge(all_p, events, "id", ["name"], [f.name for f in PODS.fields])
+def _response_events(sub: DataFrame) -> DataFrame:
+    """What each submission writes to every response of its challenge and member."""
+    return _supplied(sub.where(F.col("status") == "ok"),
+                     {"challenge_id": "challenge_id", "user_id": "actor_id"}, SUBMITTED)
 
 
 def _profile_events(roles: DataFrame, podset: DataFrame, own: dict[str, DataFrame],
@@ -379,23 +405,22 @@ def _profile_events(roles: DataFrame, podset: DataFrame, own: dict[str, DataFram
 def _final_profiles(profiles: DataFrame, created: DataFrame, events: DataFrame) -> DataFrame:
     names = [f.name for f in PROFILES.fields]
     base = profiles.select(*names).unionByName(created.select(*names))
-    return _merge(base, events, "id", ["name", "pod_id", "role", "onboarding_complete"], names)
+    return _merge(base, events, "id", list(PROFILE_FIELDS), names)
 
 
 def _final_responses(responses: DataFrame, new_r: DataFrame, sub: DataFrame) -> DataFrame:
     names = [f.name for f in RESPONSES.fields]
     table = responses.dropDuplicates(["id"]).select(*names).unionByName(new_r.select(*names))
     ok = sub.where(F.col("status") == "ok")
-    fields = {"response_text": "response_text", "grade_score": "score", "grade_critique": "critique"}
     aggs = [F.max_by(F.struct(F.col(src).alias("v")),
                      F.when(F.array_contains("present", src), F.col("seq"))).alias(f"_m_{dst}")
-            for dst, src in fields.items()]
+            for dst, src in SUBMITTED.items()]
     merged = ok.groupBy(F.col("challenge_id").alias("_mc"), F.col("actor_id").alias("_mu")).agg(*aggs)
     joined = table.join(merged, (table["challenge_id"] == merged["_mc"])
                         & (table["user_id"] == merged["_mu"]), "left")
     return joined.select(*[
         F.when(F.col(f"_m_{n}").isNotNull(), F.col(f"_m_{n}.v")).otherwise(table[n]).alias(n)
-        if n in fields else table[n] for n in names])
+        if n in SUBMITTED else table[n] for n in names])
 
 
 def tables_after(spark: SparkSession, t: Tables, out_dir: str) -> Tables:
