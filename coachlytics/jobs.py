@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from coachlytics import models
 from coachlytics.operators import (
-    audits, catalog, changes, copied_answers as copies, directory, grading, leaderboards,
+    audits, catalog, changes, copied_answers as copies, directory, forecast, grading, leaderboards,
     participation, predictor, ratings, retests, rubrics, scopes, sketches, views)
-from coachlytics.plans import access_audit, grading_runs, loading, nightly, replay, scorecards
+from coachlytics.plans import (
+    access_audit, coaching, erasure, grading_runs, loading, nightly, replay, scorecards,
+    table_changes as row_changes)
 from coachlytics.schemas import CHALLENGES, PODS, PROFILES, RESPONSES
 from coachlytics.session import configure, new_work_dir
 from coachlytics.sources import change_files, changes as change_source
@@ -544,6 +546,25 @@ def grade_new_responses(spark: SparkSession, base_dir: str, criterion_model=mode
         _out(spark, out_dir, "grade_new_responses"), parallelism)
 
 
+def regrade_after_edits(spark: SparkSession, base_dir: str, criterion_model=models.criterion_grader,
+                        summary_model=models.critique_merger, out_dir: str | None = None,
+                        parallelism: int | None = None) -> DataFrame:
+    """Grades answers again whose challenge's question or rubric was edited; restartable."""
+    return grading_runs.regrade_after_edits(
+        spark, _tables(spark, base_dir), criterion_model, summary_model,
+        _out(spark, out_dir, "regrade_after_edits"), parallelism)
+
+
+def coaching_notes(spark: SparkSession, base_dir: str, start=None, end=None, group_size: int = 20,
+                   model=models.critique_merger, out_dir: str | None = None,
+                   parallelism: int | None = None) -> DataFrame:
+    """One short note per member, merged from all critiques of a period; restartable."""
+    t = _tables(spark, base_dir)
+    return coaching.coaching_notes(spark, t.profiles, t.responses, model,
+                                   _out(spark, out_dir, "coaching_notes"), start, end, group_size,
+                                   parallelism)
+
+
 def rubric_backfill(spark: SparkSession, base_dir: str, model=models.rubric_drafter,
                     out_dir: str | None = None, parallelism: int | None = None) -> DataFrame:
     """Drafts and stores rubrics for challenges whose rubric is missing."""
@@ -570,6 +591,23 @@ def pod_scores_as_placed(spark: SparkSession, base_dir: str) -> DataFrame:
     return access_audit.pod_scores_as_placed(_tables(spark, base_dir))
 
 
+def table_changes(spark: SparkSession, base_dir: str, allow_role: bool = True,
+                  out_dir: str | None = None) -> DataFrame:
+    """The stored rows that the change log inserts, updates or deletes; new values under ``out_dir``."""
+    return row_changes.table_changes(spark, _tables(spark, base_dir),
+                                     _out(spark, out_dir, "table_changes"), allow_role)
+
+
+def erase_members(spark: SparkSession, base_dir: str, ids, out_dir: str | None = None) -> DataFrame:
+    """Writes all tables without the people with these identity ids; counts the removed rows.
+
+    ``ids`` is a list, or from the command line ids with commas between them.
+    """
+    ids = [i.strip() for i in ids.split(",")] if isinstance(ids, str) else ids
+    return erasure.erase_members(spark, _tables(spark, base_dir), ids,
+                                 _out(spark, out_dir, "erase_members"))
+
+
 def nightly_close(spark: SparkSession, base_dir: str, rubric_model=models.rubric_drafter,
                   criterion_model=models.criterion_grader, summary_model=models.critique_merger,
                   out_dir: str | None = None, parallelism: int | None = None) -> DataFrame:
@@ -675,7 +713,26 @@ def streaming_change_apply(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.read.parquet(*live.finished_outputs(spark, f"{out}/state", "statuses"))
 
 
-# --- grade prediction ---------------------------------------------------------------------
+# --- predictions --------------------------------------------------------------------------
+
+def answer_forecast(spark: SparkSession, base_dir: str, day=DEFAULT_DAY,
+                    out_dir: str | None = None) -> DataFrame:
+    """How likely each pod member is to answer each upcoming challenge.
+
+    Writes ``shares/`` (the learned probability per member), ``metrics/`` (errors on
+    the month before ``day``, next to those of a constant forecast) and ``forecasts/``.
+    """
+    t = _tables(spark, base_dir)
+    out = _out(spark, out_dir, "answer_forecast")
+    found = forecast.answer_forecast(t.profiles, t.challenges, t.responses, day)
+    found.shares.write.parquet(f"{out}/shares")
+    spark.createDataFrame(
+        [(found.holdout_error, found.constant_error, found.member_weight, found.team_weight)],
+        "holdout_error double, constant_error double, member_weight double, team_weight double",
+    ).write.json(f"{out}/metrics")
+    found.forecasts.write.parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts")
+
 
 def score_predictor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains the grade predictor, stores it with its held-out errors, predicts ungraded responses.
