@@ -2,7 +2,7 @@
 
 For every language, each source has a column of term probabilities over the
 same vocabulary. Most terms are rare, so columns hold few distinct values:
-the vocabulary is reordered to bring equal columns together, each column is
+the vocabulary is reordered to bring equal counts together, each column is
 kept as runs, and two columns are compared run by run instead of term by term.
 """
 
@@ -20,11 +20,10 @@ from coachlytics.llm.work import store
 
 # Terms are runs of letters: anything but ASCII digits, punctuation, space and controls.
 LETTERS = textscan.byte_class([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-UNIT = 1_000_000_000
 # Distinct columns of the vocabulary that one task compares at a time.
 CELLS = 20_000
-_CHUNK_BYTES = 1 << 21
-_HELD_ROWS = 1 << 20
+_CHUNK_BYTES = 1 << 20
+_HELD_ROWS = 1 << 19
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,25 +62,43 @@ def _counts_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         # Once per text, then once per language and source.
         _, at, count = np.unique(textscan.mix(hashes + textscan.mix(text.astype(np.uint64))),
                                  return_index=True, return_counts=True)
-        of = group[text[at]].astype(np.uint64)
-        _, first, term = np.unique(textscan.mix(hashes[at] + textscan.mix(of)),
+        of = group[text[at]]
+        _, first, term = np.unique(textscan.mix(hashes[at] + textscan.mix(of.astype(np.uint64))),
                                    return_index=True, return_inverse=True)
-        spans = zip(words.starts[at[first]], words.ends[at[first]], strict=True)
-        labels = list(groups)
-        owners = [labels[g] for g in of[first].astype(int)]
+        owners = pa.array(of[first])
+        langs, sources = zip(*groups, strict=True)
         yield pa.Table.from_arrays(
-            [pa.array([o[0] for o in owners], pa.string()),
-             pa.array([o[1] for o in owners], pa.string()),
-             pa.array([data[a:b].tobytes().decode() for a, b in spans], pa.string()),
+            [pa.array(langs, pa.string()).take(owners), pa.array(sources, pa.string()).take(owners),
+             _cut_out(data, words.starts[at[first]], words.ends[at[first]]),
              pa.array(np.bincount(term, count, len(first)).astype(np.int64)),
              pa.array(np.bincount(term, minlength=len(first)))],
             names=["lang", "source", "term", "count", "texts"])
 
 
-def _probability(count: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of ``count`` in billionths, rounded down, plus one; exact at any size."""
-    scaled = F.lit(UNIT).cast("decimal(10,0)") * (count + 1).cast("decimal(19,0)")
-    return F.floor(1 + F.call_function("div", scaled, (total + terms).cast("decimal(20,0)")))
+def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings at these spans of ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
+
+
+def _probability(count, total, divide):
+    """Smoothed share of ``count`` in billionths, rounded down, plus one; for columns and arrays.
+
+    ``total`` includes one for each term. Three decimals at a time keep the
+    division exact in 64 bits for totals up to nine quadrillion.
+    """
+    rest, share = count + 1, 0
+    for _ in range(3):
+        rest = rest * 1000
+        share = divide(rest, total) + share * 1000
+        rest = rest % total
+    return share + 1
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def _runs(column: np.ndarray) -> np.ndarray:
@@ -93,12 +110,13 @@ def _compared(key: tuple, cells: pa.Table, sources: pa.Table) -> pa.Table:
     """Divergence of every ordered pair of sources over some distinct columns of the vocabulary."""
     names = sources["source"].to_pylist()
     row = {name: i for i, name in enumerate(names)}
-    columns = np.repeat(sources["absent"].to_numpy()[:, None], len(cells), axis=1)
+    counts = np.zeros((len(names), len(cells)), dtype=np.int64)
     held = cells["held"].combine_chunks()
     entries = held.flatten()
     cell = np.repeat(np.arange(len(cells)), np.diff(held.offsets.to_numpy()))
     source = np.array([row[s] for s in entries.field("source").to_pylist()], dtype=np.int64)
-    columns[source, cell] = entries.field("p").to_numpy()
+    counts[source, cell] = entries.field("count").to_numpy()
+    columns = _probability(counts, sources["total"].to_numpy()[:, None], np.floor_divide)
     # Sorting by the columns with the fewest values first leaves the fewest runs.
     varied = np.argsort([-len(np.unique(c)) for c in columns], kind="stable")
     order = np.lexsort(columns[varied]) if len(cells) else np.empty(0, dtype=np.int64)
@@ -135,35 +153,33 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
     columns of ``CELLS`` terms for all sources of one language.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = store(docs.mapInArrow(
+    # Dealt by term, so that adding up, choosing the vocabulary and gathering its columns is one shuffle.
+    counts = (docs.mapInArrow(
         _term_counts, "lang string, source string, term string, count bigint, texts bigint")
-        .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"),
-                                               F.sum("texts").alias("texts")), "term_counts")
+        .repartition("lang", "term").groupBy("lang", "term", "source")
+        .agg(F.sum("count").alias("count"), F.sum("texts").alias("texts")))
     kept = store(counts.groupBy("lang", "term").agg(
+        F.sort_array(F.collect_list(F.struct("source", "count"))).alias("held"),
         F.sum("count").alias("in_lang"), F.sum("texts").alias("texts"))
         .where(F.col("texts") >= min_docs).drop("texts"), "vocabulary")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    counts = counts.drop("texts").join(kept, ["lang", "term"])
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    used = kept.select("lang", "term", "in_lang", F.inline("held"))
+    totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = store(
         docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
         .join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
-        .withColumn("absent", F.when(F.col("terms") > 0, _probability(
-            F.lit(0).cast("long"), F.col("total"), F.col("terms")))), "source_groups")
-    shares = store(counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term",
-        _probability(F.col("count"), F.col("total"), F.col("terms")).alias("p"),
-        _probability(F.col("in_lang"), F.col("lang_total"), F.col("terms")).alias("q")),
-        "term_shares")
-
-    # Terms with the same probability in every source are one cell, however many they are.
-    held = F.sort_array(F.collect_list(F.struct("source", "p"))).alias("held")
-    cells = store(shares.groupBy("lang", "term").agg(held).groupBy("lang", "held")
-                  .agg(F.count("*").alias("terms")), "vocabulary_cells")
+        .select("lang", "source", "terms", (F.col("total") + F.col("terms")).alias("total"),
+                (F.col("lang_total") + F.col("terms")).alias("lang_total")), "source_groups")
+    shares = used.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", _probability(F.col("count"), F.col("total"), _div).alias("p"),
+        _probability(F.col("in_lang"), F.col("lang_total"), _div).alias("q"))
+
+    # Terms with the same count in every source are one cell, however many they are.
+    cells = store(kept.groupBy("lang", "held").agg(F.count("*").alias("terms")), "vocabulary_cells")
     blocks = cells.count() // CELLS + 1
     block = F.pmod(F.xxhash64("held"), F.lit(blocks)).alias("block")
     every = groups.where("terms > 0").select(
-        "lang", "source", "absent",
+        "lang", "source", "total",
         F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
     parts = (cells.select("lang", "held", "terms", block).groupBy("lang", "block")
              .cogroup(every.groupBy("lang", "block"))
@@ -176,7 +192,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
     excess = F.col("p") - F.col("q")
     terms = shares.where("p > q").select(
         "lang", "source", F.col("term").alias("item"),
-        F.call_function("div", excess * excess, F.col("q")).alias("value"), F.lit("term").alias("part"))
+        _div(excess * excess, F.col("q")).alias("value"), F.lit("term").alias("part"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [part.withColumn("rank", F.row_number().over(order)) for part in (pairs, terms)]
     return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top_terms)).select(
