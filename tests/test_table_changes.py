@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
 import pytest
 
 from coachlytics.plans.table_changes import WRITTEN_FIELDS, table_changes
-from coachlytics.sources.tables import load_tables
+from coachlytics.schemas import CHANGE_REQUESTS
 from coachlytics.session import new_work_dir
+from coachlytics.sources.tables import load_tables
 from tests import brute_changes
 from tests.conftest import data_dir
 from tests.helpers import norm
@@ -50,3 +53,21 @@ def test_changes_lead_from_the_first_tables_to_the_last(spark, folder, width):
             del applied[row["id"]]
         assert applied == after
     assert {("challenges", "delete"), ("profiles", "insert"), ("responses", "update")} <= seen
+
+
+def test_seq_is_that_of_the_last_request_that_altered_the_row(spark, tiny):
+    t = load_tables(spark, tiny)
+    admin = t.profiles.where("role = 'TEAM_ADMIN'").join(
+        t.pods.selectExpr("id AS pod", "name AS pod_name", "team_id"), "team_id").orderBy("id", "pod").first()
+    # Renames made up for the test: the last one writes the name already there.
+    names = ["first", "second", "second"]
+    log = [(i + 1, admin["id"], dt.datetime(2025, 1, 1), "rename_pods",
+            json.dumps({"pod_id": admin["pod"], "pod_name": name})) for i, name in enumerate(names)]
+
+    def changes(requests):
+        table = spark.createDataFrame(requests, CHANGE_REQUESTS)
+        return table_changes(spark, t.replace(change_requests=table), new_work_dir(spark, "changes")).collect()
+
+    assert [tuple(r) for r in changes(log)] == [("pods", str(admin["pod"]), 2, "update", ["name"])]
+    back = (4, *log[0][1:4], json.dumps({"pod_id": admin["pod"], "pod_name": admin["pod_name"]}))
+    assert changes([*log, back]) == []
