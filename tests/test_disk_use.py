@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coachlytics import models
+from coachlytics import jobs, models
 from coachlytics.operators import grading
 from coachlytics.schemas import CHALLENGES, RESPONSES
 from coachlytics.session import work_root
@@ -46,3 +46,9 @@ def test_grading_keeps_little_on_disk(spark, answers, name):
     before = _bytes_below(work_root(spark))
     assert job(*answers).count() == rows_per_answer * ANSWERS
     assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
+
+
+def test_history_export_stores_repeated_texts_once(spark, tiny, out_dir):
+    rows = jobs.challenge_history(spark, tiny, out_dir=out_dir)
+    texts = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert _bytes_below(f"{out_dir}/json") < texts / 4
