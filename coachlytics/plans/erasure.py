@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +24,22 @@ def _addresses(t: Tables, ids: list[str]) -> list[str]:
     return sorted(r["email"] for r in rows[0].union(rows[1]).distinct().collect())
 
 
+def _any_of(texts: list[str]) -> str:
+    """A pattern that finds any of these sorted texts, trying what they begin with alike only once.
+
+    The time for a body then hardly grows with the number of texts.
+    """
+    start = commonprefix(texts)
+    if start in texts:
+        return re.escape(start)
+    ends = [text[len(start):] for text in texts]
+    branches = [_any_of(list(alike)) for _, alike in groupby(ends, key=lambda end: end[0])]
+    return f"{re.escape(start)}(?:{'|'.join(branches)})"
+
+
 def _names(body: Column, ids: list[str], addresses: list[str]) -> Column:
     """Whether a request body holds one of the ids, or one of the addresses as a whole string."""
-    wanted = [re.escape(i) for i in ids] + [f'"{re.escape(a)}"' for a in addresses]
-    return body.rlike("(?iu)" + "|".join(wanted))
+    return body.rlike("(?iu)" + _any_of(sorted({*ids, *[f'"{a}"' for a in addresses]})))
 
 
 def erase_members(spark: SparkSession, t: Tables, ids: Iterable[str], out_dir: str) -> DataFrame:

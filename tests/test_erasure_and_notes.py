@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pandas as pd
 import pytest
 
 from coachlytics.plans.coaching import coaching_notes
-from coachlytics.plans.erasure import ERASED_TABLES, erase_members
+from coachlytics.plans.erasure import ERASED_TABLES, _any_of, erase_members
 from coachlytics.schemas import PROFILES, RESPONSES
 from coachlytics.session import new_work_dir
 from coachlytics.sources.tables import load_tables
@@ -115,3 +116,12 @@ def test_notes_merge_in_order_and_ask_once(spark, tmp_path):
     assert len(os.listdir(calls)) == len(sent) + sum("fail" in s for s in sent)
     none = coaching_notes(spark, profiles, responses.limit(0), _merging(calls), out)
     assert none.columns == ["user_id", "critiques", "note", "status"] and none.isEmpty()
+
+
+def test_common_beginnings_of_many_ids_are_tried_once():
+    """Looking for many people at once must not try every id at every place of a body."""
+    ids = sorted(f"member{n:04d}" for n in range(0, 9000, 7)) + ["x.y", "x.y+z"]
+    pattern = _any_of(ids)
+    assert pattern.count("member") == 1
+    assert all(re.search(pattern, f"({i})") for i in ids)
+    assert not re.search(pattern, "member0001 xzy member700")
