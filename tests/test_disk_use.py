@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import json
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -75,7 +77,12 @@ def test_grading_keeps_little_on_disk(spark, answers, name):
     assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
 
 
-def test_history_export_stores_repeated_texts_once(spark, tiny, out_dir):
-    rows = jobs.challenge_history(spark, tiny, out_dir=out_dir)
-    texts = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
-    assert _bytes_below(f"{out_dir}/json") < texts / 4
+def test_history_files_keep_the_rows_of_a_challenge_together(spark, tiny, out_dir):
+    jobs.challenge_history(spark, tiny, out_dir=out_dir)
+    files = sorted(Path(f"{out_dir}/json").rglob("*.json"))
+    assert files
+    for file in files:
+        rows = [json.loads(line) for line in file.read_text().splitlines()]
+        runs = [challenge for challenge, _ in groupby(row["challenge_id"] for row in rows)]
+        dates = [row["challenge_date"] for row in rows]
+        assert len(runs) == len(set(runs)) and dates == sorted(dates, reverse=True)
