@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coachlytics import jobs, models
-from coachlytics.operators import grading
+from coachlytics.operators import copied_answers, grading
 from coachlytics.schemas import CHALLENGES, POD_MEMBER, PROFILES, RESPONSES
 from coachlytics.session import work_root
 
@@ -77,6 +77,21 @@ def test_grading_keeps_little_on_disk(spark, answers, name):
     assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
 
 
+def _answers(spark, count: int, **values):
+    """Made-up responses; ``values`` are columns over ``id``, all others are null."""
+    values = {"id": F.col("id"), "user_id": F.concat(F.lit("u"), "id"), **values}
+    return spark.range(count).select(*[
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RESPONSES.fields])
+
+
+def test_answers_to_small_challenges_are_compared_without_keeping_them(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.concat(F.lit("w"), F.col("id") * 20 + i))
+    given = _answers(spark, ANSWERS, challenge_id=F.col("id") % 400, response_text=F.array_join(words, " "))
+    before = _bytes_below(work_root(spark))
+    assert copied_answers.copied_answers(given).count() == 0
+    assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
+
+
 def test_history_files_keep_the_rows_of_a_challenge_together(spark, tiny, out_dir):
     jobs.challenge_history(spark, tiny, out_dir=out_dir)
     files = sorted(Path(f"{out_dir}/json").rglob("*.json"))

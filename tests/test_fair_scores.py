@@ -35,7 +35,8 @@ def _copies(rows) -> set:
     return found
 
 
-def test_copied_answers_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_copied_answers_equal_a_comparison_of_all_pairs(spark, few):
     """Made-up answers: edited copies of a few texts, with odd spellings, repeats and gaps."""
     rng = random.Random(5)
     vocabulary = [f"word{i}" for i in range(40)]
@@ -50,7 +51,7 @@ def test_copied_answers_equal_a_comparison_of_all_pairs(spark):
                      dt.datetime(2024, 1, 1 + i % 5), text.upper() if i % 3 else text))
     rows += [(900, 1, "u1", dt.datetime(2024, 1, 1), None), (901, 1, "u2", dt.datetime(2024, 1, 1), ""),
              (902, 1, "u3", dt.datetime(2024, 1, 1), "two words"), rows[0]]
-    got = [tuple(r) for r in copied_answers(spark.createDataFrame(rows, COLUMNS)).collect()]
+    got = [tuple(r) for r in copied_answers(spark.createDataFrame(rows, COLUMNS), few).collect()]
     assert len(got) == len(set(got)) > 100
     assert {(*r[:5], round(r[5], 9)) for r in got} == _copies(rows)
 
