@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from coachlytics import jobs, models
 from coachlytics.operators import copied_answers, grading
-from coachlytics.schemas import CHALLENGES, POD_MEMBER, PROFILES, RESPONSES
+from coachlytics.plans.replay import replay_changes
+from coachlytics.schemas import CHALLENGES, POD_MEMBER, PROFILES, RESPONSES, TABLES
 from coachlytics.session import work_root
+from coachlytics.sources.tables import Tables
 
 ANSWERS = 4000
 
@@ -92,6 +94,22 @@ def test_answers_to_small_challenges_are_compared_without_keeping_them(spark):
     assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
 
 
+def test_replay_keeps_only_the_answers_that_requests_are_about(spark):
+    given = _answers(spark, 10 * ANSWERS, challenge_id=F.lit(1))
+    at = datetime.datetime(2024, 1, 1)
+    tables = {name: spark.createDataFrame([], schema) for name, (schema, _) in TABLES.items()}
+    tables |= {"responses": given,
+               "auth_users": spark.createDataFrame([("u7", "u7@a.test")], TABLES["auth_users"][0]),
+               "change_requests": spark.createDataFrame(
+                   [(1, "u7", at, "submit_responses", '{"challenge_id": 1, "response_text": "New"}')],
+                   TABLES["change_requests"][0])}
+    before = _bytes_below(work_root(spark))
+    statuses, after = replay_changes(Tables(**tables))
+    assert [r["status"] for r in statuses.collect()] == ["ok"]
+    assert after["responses"].where("response_text = 'New'").count() == 1
+    assert _bytes_below(work_root(spark)) - before < 20 * 10 * ANSWERS
+
+
 def test_history_files_keep_the_rows_of_a_challenge_together(spark, tiny, out_dir):
     jobs.challenge_history(spark, tiny, out_dir=out_dir)
     files = sorted(Path(f"{out_dir}/json").rglob("*.json"))
