@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coachlytics.models import STOP_WORDS
 from coachlytics.operators.rubrics import parse_rubrics
-from coachlytics.session import cut_lineage
+from coachlytics.session import stored
 
 FEATURES = ("ideal_cover", "rubric_cover", "question_cover", "log_length", "words",
             "criteria", "total_points")
@@ -32,10 +32,9 @@ HOLDOUT_MODULUS = 5
 
 def content_words(text: Column) -> Column:
     """Distinct lower-case words of four letters or more, stop words removed."""
-    stop = F.array(*[F.lit(w) for w in sorted(STOP_WORDS)])
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), "[^a-z'-]+")
     return F.array_distinct(F.filter(words, lambda w: (F.length(w) >= 4)
-                                     & ~F.array_contains(stop, w)))
+                                     & ~w.isin(*sorted(STOP_WORDS))))
 
 
 def _cover(have: Column, want: Column) -> Column:
@@ -48,18 +47,22 @@ def features(responses: DataFrame, challenges: DataFrame) -> DataFrame:
     resp = (responses.select("id", "challenge_id", "response_text", "grade_score")
             .distinct()
             .withColumn("rw", content_words(F.col("response_text"))))
+    # Trees split on the last bit of a sum, so its order is fixed: from the last criterion on.
+    crit = parse_rubrics(challenges).groupBy("challenge_id").agg(F.sort_array(F.collect_list(
+        F.struct("position", "points", content_words(F.col("text")).alias("cw"))), asc=False).alias("rubric"))
     chal = challenges.select(F.col("id").alias("challenge_id"),
                              content_words(F.col("ideal_response")).alias("iw"),
-                             content_words(F.col("challenge_question")).alias("qw"))
-    crit = parse_rubrics(challenges).select("challenge_id", "points",
-                                            content_words(F.col("text")).alias("cw"))
-    per_crit = (resp.select("id", "challenge_id", "rw").join(crit, "challenge_id")
-                .groupBy("id")
-                .agg(F.try_divide(F.sum(F.col("points") * _cover(F.col("rw"), F.col("cw"))),
-                                  F.sum("points")).alias("rubric_cover"),
-                     F.count("*").cast("double").alias("criteria"),
-                     F.sum("points").alias("total_points")))
-    joined = resp.join(chal, "challenge_id", "left").join(per_crit, "id", "left")
+                             content_words(F.col("challenge_question")).alias("qw")
+                             ).join(crit, "challenge_id", "left")
+
+    def total(value) -> Column:
+        return F.aggregate("rubric", F.lit(0.0), lambda so_far, c: so_far + value(c))
+
+    joined = (resp.join(chal, "challenge_id", "left")
+              .withColumn("criteria", F.when(F.col("rubric").isNotNull(), F.size("rubric")).cast("double"))
+              .withColumn("total_points", total(lambda c: c["points"]))
+              .withColumn("rubric_cover", F.try_divide(
+                  total(lambda c: c["points"] * _cover(F.col("rw"), c["cw"])), F.col("total_points"))))
     return joined.select(
         "id", "grade_score",
         _cover(F.col("rw"), F.col("iw")).alias("ideal_cover"),
@@ -88,7 +91,7 @@ def train_and_predict(responses: DataFrame, challenges: DataFrame, seed: int = 7
     Before anything outside the holdout has a usable grade there is no model,
     and every predicted score is null.
     """
-    feats = cut_lineage(features(responses, challenges))
+    feats = stored(features(responses, challenges), "grade_features")
     label = F.col("grade_score")
     labelled = feats.where(label.isNotNull() & (label >= 0) & (label <= 10)).withColumn(
         "label", label)

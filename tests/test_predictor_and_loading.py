@@ -22,6 +22,12 @@ def test_predictor_beats_mean_baseline(spark):
     assert 0.0 <= bounds[0] and bounds[1] <= 10.0
 
 
+def test_features_read_each_answer_once(spark):
+    t = load_tables(spark, data_dir("sf0.01"))
+    plan = predictor.features(t.responses, t.challenges)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "response_text" in line for line in plan.splitlines()) == 1
+
+
 def test_load_splits_distinct_rows_into_clean_and_quarantine(spark, out_dir):
     base = data_dir("odd")
     report = {r["table_name"]: r for r in jobs.load_tables_report(spark, base, out_dir=out_dir).collect()}
