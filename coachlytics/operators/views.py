@@ -24,7 +24,8 @@ def challenge_views(requests: DataFrame, profiles: DataFrame, responses: DataFra
     A pod member sees the profiles of their own pod, a team admin all pod
     members of the team, anyone else nobody. Each visible profile comes with
     its responses to the challenge, drafts included, or once with nulls.
-    Groups with many viewers are split by pairs of viewer and profile.
+    Groups with many viewers are split by pairs of viewer and profile. Profiles carry
+    the challenges they answered, so that only pairs with a response are looked up.
     """
     pod = F.struct("team_id", "pod_id")
     team = F.struct("team_id", F.lit(None).cast("long").alias("pod_id"))
@@ -40,11 +41,15 @@ def challenge_views(requests: DataFrame, profiles: DataFrame, responses: DataFra
                                           F.to_json(F.when(is_member, team))))).alias("team_id"))
     asked = (requests.select("caller_id", "challenge_id").distinct().join(callers, "caller_id")
              .where(F.col("scope").isNotNull()).withColumnRenamed("scope", "team_id"))
-    seen = pair_within_team(visible, asked, "user_id", pairs_per_part).drop("team_id")
-    answers = (responses.join(asked.select("challenge_id").distinct(), "challenge_id", "left_semi")
-               .select("challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES)
-               .distinct())
-    return seen.join(answers, ["challenge_id", "user_id"], "left").select(
+    given = responses.join(asked.select("challenge_id").distinct(), "challenge_id", "left_semi")
+    answered = given.groupBy("user_id").agg(F.collect_set("challenge_id").alias("answered"))
+    seen = pair_within_team(visible.join(answered, "user_id", "left"), asked, "user_id",
+                            pairs_per_part).drop("team_id")
+    has_answer = F.coalesce(F.array_contains("answered", F.col("challenge_id")), F.lit(False))
+    answers = (given.select("challenge_id", "user_id", F.col("id").alias("response_id"), *_RESPONSE_VALUES)
+               .repartition("challenge_id", "user_id").distinct())
+    with_answer = seen.where(has_answer).join(answers, ["challenge_id", "user_id"])
+    return with_answer.unionByName(seen.where(~has_answer), allowMissingColumns=True).select(
         "caller_id", "challenge_id", "user_id", "email", "name", "response_id", *_RESPONSE_VALUES)
 
 

@@ -120,6 +120,13 @@ def test_callers_see_what_their_role_allows(spark):
                     ("m1", "m2", 0), ("m1", "owner", 0)]
 
 
+def test_only_pairs_with_a_response_are_looked_up(spark, tiny, capsys):
+    jobs.challenge_views(spark, tiny).explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    lookups = [line for line in plan.splitlines() if "Join" in line and "challenge_id" in line and "user_id" in line]
+    assert lookups and not any("LeftOuter" in line for line in lookups)
+
+
 def test_bad_lines_in_files_are_kept_with_their_file(spark, out_dir):
     # Made-up request lines, some deliberately broken, with all three line ends.
     files = {"insert_pods": b'{"pod_name": "A"}\n\n{"pod_name": "A"}\r\n{"pod_name": 5}\r[1]\n',
