@@ -79,6 +79,22 @@ def test_grading_keeps_little_on_disk(spark, answers, name):
     assert _bytes_below(work_root(spark)) - before < 60 * ANSWERS
 
 
+def test_repeated_answers_keep_short_keys(spark, answers):
+    """Every text is given twice here, so each row of the result refers to a shared reply."""
+    responses, challenges = answers
+    twice = responses.withColumn("response_text", F.concat(F.lit("budget number "), F.col("id") % (ANSWERS // 2)))
+    before = _bytes_below(work_root(spark))
+    assert _regraded(twice, challenges).count() == 3 * ANSWERS
+    assert _bytes_below(work_root(spark)) - before < 3 * 70 * ANSWERS
+
+
+def test_agreement_asks_both_models_in_one_pass(spark, answers):
+    folder = Path(work_root(spark).removeprefix("file:"), "repeated_answers")
+    before = len(list(folder.glob("*")))
+    assert _agreement(*answers).count() == ANSWERS
+    assert len(list(folder.glob("*"))) == before + 1
+
+
 def _answers(spark, count: int, **values):
     """Made-up responses; ``values`` are columns over ``id``, all others are null."""
     values = {"id": F.col("id"), "user_id": F.concat(F.lit("u"), "id"), **values}
