@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coachlytics import jobs, models
 from coachlytics.operators import copied_answers, grading
+from coachlytics.plans import grading_runs
 from coachlytics.plans.replay import replay_changes
 from coachlytics.schemas import CHALLENGES, POD_MEMBER, PROFILES, RESPONSES, TABLES
 from coachlytics.session import work_root
@@ -95,6 +96,19 @@ def test_agreement_asks_both_models_in_one_pass(spark, answers):
     assert len(list(folder.glob("*"))) == before + 1
 
 
+def test_kept_replies_are_settled_in_one_shuffle(spark, out_dir):
+    requests = spark.range(3).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("_key"), "id")
+    replies = grading_runs.stored_replies(f"{out_dir}/replies", requests, ["id"], lambda r: f"reply {r['id']}")
+    assert {(bytes(r["_key"]), r["reply"]) for r in replies.collect()} == {
+        (bytes(r["_key"]), f"reply {r['id']}") for r in requests.collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = replies.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def _answers(spark, count: int, **values):
     """Made-up responses; ``values`` are columns over ``id``, all others are null."""
     values = {"id": F.col("id"), "user_id": F.concat(F.lit("u"), "id"), **values}
