@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coachlytics.operators import ratings
 from coachlytics.operators.copied_answers import copied_answers
 from coachlytics.operators.ratings import member_ratings
+from coachlytics.session import stored
 from coachlytics.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -95,3 +97,24 @@ def test_ratings_of_equal_or_no_scores(spark):
     assert {tuple(r) for r in member_ratings(same).select(
         "user_id", "scores", F.round("rating", 6)).collect()} == {("a", 1, 4.0), ("b", 2, 4.0)}
     assert member_ratings(same.limit(0)).isEmpty()
+
+
+def test_rating_steps_move_no_scores(spark, monkeypatch):
+    """Made-up scores of members in several blocks; only the start and the end read them."""
+    rng = random.Random(4)
+    scores = [(f"u{u}", rng.randrange(5) + u // 10 * 4, float(rng.randrange(11)))
+              for u in range(40) for _ in range(6)]
+    read = []
+
+    def noted(df, purpose):
+        if purpose == "challenge_eases":
+            read.append(any("member_scores" in file for file in df.inputFiles()))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(ratings, "stored", noted)
+    responses = spark.createDataFrame([(i, *s) for i, s in enumerate(scores)],
+                                      "id bigint, user_id string, challenge_id bigint, grade_score double")
+    got = {r["user_id"]: r["rating"] for r in member_ratings(responses, block_pairs=20).collect()}
+    want = _direct(scores)
+    assert got.keys() == want.keys() and all(abs(got[u] - want[u]) <= 1e-3 * abs(want[u]) for u in want)
+    assert len(read) > 2 and not any(read[1:])
